@@ -10,16 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters stripped from both ends of an adjacency line.
-_FRIEND_LINE_SPACE = "[ \\t\\r]"
+# Characters stripped from both ends of an adjacency line: space, tab and
+# carriage return.
+_FRIEND_LINE_SPACE = " \t\r"
+# White space trimmed from both ends of a profile line.
+_WHITE_SPACE = " \t\r\n\f\u000b"
 # A decimal id: digits only, leading zeros allowed.
 DECIMAL_ID = "^[0-9]+$"
 
 
 def cleaned_friend_line(line: Column) -> Column:
-    """Drop trailing tabs, then space, tab and carriage return at both ends."""
-    no_tabs = F.regexp_replace(line, "\\t+$", "")
-    return F.regexp_replace(no_tabs, f"^{_FRIEND_LINE_SPACE}+|{_FRIEND_LINE_SPACE}+$", "")
+    """Drop trailing tabs, then space, tab and carriage return at both ends.
+
+    Trimming the three characters from both ends also removes every
+    trailing tab, so a single character trim does both steps.
+    """
+    return F.trim(line, F.lit(_FRIEND_LINE_SPACE))
 
 
 def friend_line_fields(line: Column) -> Column:
@@ -29,7 +35,7 @@ def friend_line_fields(line: Column) -> Column:
 
 def friend_list_text(fields: Column) -> Column:
     """The friend field with trailing commas removed (null if absent)."""
-    return F.regexp_replace(F.get(fields, 1), ",+$", "")
+    return F.rtrim(F.get(fields, 1), F.lit(","))
 
 
 def is_valid_friend_line(fields: Column) -> Column:
@@ -37,26 +43,39 @@ def is_valid_friend_line(fields: Column) -> Column:
     return (F.size(fields) == 2) & (friend_list_text(fields) != F.lit(""))
 
 
-def strict_id(text: Column) -> Column:
-    """Parse a decimal id as 64-bit, failing the job on anything else.
+# A valid adjacency line once cleaned: decimal id, tab, decimal ids joined by
+# commas, possibly followed by trailing commas.
+_WELL_FORMED_FRIEND_LINE = "^[0-9]+\\t[0-9]+(,[0-9]+)*,*$"
+
+
+def checked_friend_fields(line: Column) -> Column:
+    """The two fields of a valid adjacency line, failing the job when an id
+    is not a decimal number or a list item is empty.
 
-    A malformed id in an otherwise valid line means the export is corrupt,
-    so the job stops instead of silently losing friendships.
+    One regular-expression test per line guards both casts, so a corrupt
+    export stops the job instead of silently losing friendships.
     """
+    cleaned = cleaned_friend_line(line)
+    return F.when(cleaned.rlike(_WELL_FORMED_FRIEND_LINE), F.split(cleaned, "\\t", -1)).otherwise(
+        F.raise_error(F.concat(F.lit("malformed id in adjacency line: '"), cleaned, F.lit("'")))
+    )
+
+
+def strict_id(text: Column) -> Column:
+    """Parse one decimal id as 64-bit, failing the job on anything else."""
     return F.when(text.rlike(DECIMAL_ID), text.cast("bigint")).otherwise(
-        F.raise_error(F.concat(F.lit("malformed user id in adjacency line: '"), text, F.lit("'")))
+        F.raise_error(F.concat(F.lit("malformed id: '"), text, F.lit("'")))
     )
 
 
 def parsed_friend_ids(fields: Column) -> Column:
-    """``array<bigint>`` of the friend ids, in line order, repeats kept."""
-    return F.transform(F.split(friend_list_text(fields), ",", -1), strict_id)
+    """``array<bigint>`` of the friend ids of checked fields, in line order."""
+    return F.split(friend_list_text(fields), ",", -1).cast("array<bigint>")
 
 
 def profile_fields(line: Column) -> Column:
     """Comma-separated fields of a profile line trimmed at both ends."""
-    trimmed = F.regexp_replace(line, "^\\s+|\\s+$", "")
-    return F.split(trimmed, ",", -1)
+    return F.split(F.trim(line, F.lit(_WHITE_SPACE)), ",", -1)
 
 
 def is_accepted_profile(fields: Column) -> Column:

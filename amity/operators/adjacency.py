@@ -12,7 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from amity.functions.parsing import friend_line_fields, is_valid_friend_line, parsed_friend_ids, strict_id
+from amity.functions.parsing import (
+    checked_friend_fields,
+    friend_line_fields,
+    is_valid_friend_line,
+    parsed_friend_ids,
+)
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
@@ -28,10 +33,11 @@ def parse_friend_lines(lines: DataFrame) -> DataFrame:
     ``friends`` keeps the ids in line order with repeats.  A non-numeric id
     or an empty item inside a valid line fails the job.
     """
-    fields = _with_fields(lines)
-    return fields.where(is_valid_friend_line(F.col("_fields"))).select(
+    fields = _with_fields(lines).where(is_valid_friend_line(F.col("_fields")))
+    checked = fields.select("line_no", checked_friend_fields(F.col("line")).alias("_fields"))
+    return checked.select(
         "line_no",
-        strict_id(F.get(F.col("_fields"), 0)).alias("user_id"),
+        F.get(F.col("_fields"), 0).cast("bigint").alias("user_id"),
         parsed_friend_ids(F.col("_fields")).alias("friends"),
     )
 
@@ -50,7 +56,7 @@ def rejected_friend_lines(lines: DataFrame) -> DataFrame:
 
 def exploded_listings(parsed: DataFrame) -> DataFrame:
     """One row per list item: ``user_id, friend_id`` (repeats kept)."""
-    return parsed.select("user_id", F.explode("friends").alias("friend_id"))
+    return parsed.select("user_id", F.explode_outer("friends").alias("friend_id"))
 
 
 def friend_edges(parsed: DataFrame) -> DataFrame:
