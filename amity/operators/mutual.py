@@ -1,12 +1,22 @@
 """Mutual friends of friend pairs.
 
-The friends two users share are found pair-first, smaller list first: each
-reciprocal pair expands the edges of whichever user lists fewer friends
-(the *pivot*), and a semi-join keeps the ids the other user lists too.  The
-rows produced are the sum over pairs of the smaller degree, the classic
-bound that keeps hub accounts cheap: a hub is only expanded for pairs with
-another hub.  No pair ever carries a whole friend list through the shuffle,
-and no group emits all pairs of its members.
+Two plans share the work, split by how many friends each user lists:
+
+* **Array plan** - when both users of a pair list at most ``list_limit``
+  friends, both sorted lists travel with the pair and one
+  ``array_intersect`` inside whole-stage codegen finds the shared ids.  A
+  pair row then carries at most ``2 * list_limit`` ids, and most pairs of a
+  social graph are of this kind.
+* **Pivot plan** - when either user lists more, the edges of whichever
+  user lists fewer friends (the *pivot*) are expanded and a semi-join keeps
+  the ids the other user lists too.  The rows produced are the sum over
+  such pairs of the smaller degree, so a hub is only expanded for pairs
+  with another hub, and a hub's list is never gathered in one row or task.
+
+Lists are built only for users under the limit, after their degree is
+known, so no aggregation ever collects a hub's list.  Every pair is handled
+by exactly one plan and the answer is exact either way; no group emits all
+pairs of its members.
 """
 
 from __future__ import annotations
@@ -19,22 +29,64 @@ from amity.operators.adjacency import out_degrees
 
 ID_LIST = T.ArrayType(T.LongType())
 
+# Users listing at most this many friends are intersected as sorted arrays;
+# a pair row then holds at most twice this many ids (16 KB at 1000).
+LIST_LIMIT = 1000
+
 
 def empty_ids() -> F.Column:
     return F.array().cast(ID_LIST)
 
 
-def shared_friends(pairs: DataFrame, edges: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
-    """``user_a, user_b, friend_id`` for every id both users of a pair list.
+def friend_lists(edges: DataFrame) -> DataFrame:
+    """``user_id, friends``: each listing user's ascending distinct friend ids."""
+    return edges.groupBy("user_id").agg(F.array_sort(F.collect_list("friend_id")).alias("friends"))
 
-    ``pairs`` holds ``user_a, user_b``; every pair is intersected, so pass
-    reciprocal pairs only when that is the rule.  ``degrees`` (``user_id,
-    degree``) defaults to the out-degrees of ``edges``.
+
+def long_list_users(edges: DataFrame, list_limit: int = LIST_LIMIT) -> DataFrame:
+    """``user_id`` of the users listing more than ``list_limit`` friends.
+
+    Built from partial counts, so a hub costs one counter per map task.
+    """
+    return out_degrees(edges).where(F.col("degree") > list_limit).select("user_id")
+
+
+def short_friend_lists(edges: DataFrame, long_users: DataFrame) -> DataFrame:
+    """Sorted friend lists of every listing user not in ``long_users``.
+
+    The long lists are dropped before the edges are grouped, so no task
+    ever collects a hub's list.  When the set of long lists is small, Spark
+    broadcasts it from its measured size and the edges are filtered in
+    place.
+    """
+    return friend_lists(edges.join(long_users, "user_id", "left_anti"))
+
+
+def _array_shared(pairs: DataFrame, edges: DataFrame, long_users: DataFrame) -> DataFrame:
+    """``user_a, user_b, _shared`` (ascending ids) for pairs of short lists."""
+    lists = short_friend_lists(edges, long_users)
+    list_a = lists.select(F.col("user_id").alias("user_a"), F.col("friends").alias("_list_a"))
+    list_b = lists.select(F.col("user_id").alias("user_b"), F.col("friends").alias("_list_b"))
+    both = pairs.select("user_a", "user_b").join(list_a, "user_a").join(list_b, "user_b")
+    return both.select("user_a", "user_b", F.array_intersect("_list_a", "_list_b").alias("_shared"))
+
+
+def _pivot_shared(pairs: DataFrame, edges: DataFrame, long_users: DataFrame) -> DataFrame:
+    """``user_a, user_b, friend_id`` per shared id of pairs with a long list.
+
+    The pairs are found with semi-joins on the long-list users, so when
+    there are none the whole branch is pruned at run time.
     """
-    degrees = out_degrees(edges) if degrees is None else degrees
+    long_a = long_users.select(F.col("user_id").alias("user_a"))
+    long_b = long_users.select(F.col("user_id").alias("user_b"))
+    keys = pairs.select("user_a", "user_b")
+    with_long = keys.join(long_a, "user_a", "left_semi").unionByName(
+        keys.join(long_b, "user_b", "left_semi").join(long_a, "user_a", "left_anti")
+    )
+    degrees = out_degrees(edges)
     deg_a = degrees.select(F.col("user_id").alias("user_a"), F.col("degree").alias("_deg_a"))
     deg_b = degrees.select(F.col("user_id").alias("user_b"), F.col("degree").alias("_deg_b"))
-    sized = pairs.select("user_a", "user_b").join(deg_a, "user_a").join(deg_b, "user_b")
+    sized = with_long.join(deg_a, "user_a").join(deg_b, "user_b")
     pivot_is_a = F.col("_deg_a") <= F.col("_deg_b")
     oriented = sized.select(
         "user_a",
@@ -49,15 +101,53 @@ def shared_friends(pairs: DataFrame, edges: DataFrame, degrees: DataFrame | None
     return shared.select("user_a", "user_b", "friend_id")
 
 
-def mutual_lists(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+def shared_friends(pairs: DataFrame, edges: DataFrame, list_limit: int = LIST_LIMIT) -> DataFrame:
+    """``user_a, user_b, friend_id`` for every id both users of a pair list.
+
+    ``pairs`` holds ``user_a, user_b``; every pair is intersected, so pass
+    reciprocal pairs only when that is the rule.
+    """
+    long_users = long_list_users(edges, list_limit)
+    from_arrays = _array_shared(pairs, edges, long_users).select(
+        "user_a", "user_b", F.explode("_shared").alias("friend_id")
+    )
+    return from_arrays.unionByName(_pivot_shared(pairs, edges, long_users))
+
+
+def shared_lists(pairs: DataFrame, edges: DataFrame, list_limit: int = LIST_LIMIT) -> DataFrame:
+    """``user_a, user_b, mutual`` (ascending ids) for the given pairs.
+
+    Pairs of short lists always get a row; pairs with a long list get one
+    only when they share an id.
+    """
+    long_users = long_list_users(edges, list_limit)
+    from_arrays = _array_shared(pairs, edges, long_users).select("user_a", "user_b", F.col("_shared").alias("mutual"))
+    from_rows = (
+        _pivot_shared(pairs, edges, long_users)
+        .groupBy("user_a", "user_b")
+        .agg(F.array_sort(F.collect_list("friend_id")).alias("mutual"))
+    )
+    return from_arrays.unionByName(from_rows)
+
+
+def shared_counts(pairs: DataFrame, edges: DataFrame, list_limit: int = LIST_LIMIT) -> DataFrame:
+    """``user_a, user_b, mutual_count`` for the given pairs; no list is kept."""
+    long_users = long_list_users(edges, list_limit)
+    from_arrays = _array_shared(pairs, edges, long_users).select(
+        "user_a", "user_b", F.size("_shared").cast("bigint").alias("mutual_count")
+    )
+    from_rows = _pivot_shared(pairs, edges, long_users).groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("mutual_count"))
+    return from_arrays.unionByName(from_rows)
+
+
+def mutual_lists(pairs: DataFrame, edges: DataFrame, list_limit: int = LIST_LIMIT) -> DataFrame:
     """Every row of ``pairs`` with ``mutual_count`` and the ascending ``mutual`` list.
 
     Reciprocal pairs get the ids both users list; one-sided and self pairs
     get an empty list.  Pairs without mutual friends are kept.
     """
     returned = pairs.where("reciprocal").select("user_a", "user_b")
-    shared = shared_friends(returned, edges)
-    lists = shared.groupBy("user_a", "user_b").agg(F.array_sort(F.collect_list("friend_id")).alias("_mutual"))
+    lists = shared_lists(returned, edges, list_limit).withColumnRenamed("mutual", "_mutual")
     joined = pairs.select("user_a", "user_b").join(lists, ["user_a", "user_b"], "left")
     mutual = F.coalesce(F.col("_mutual"), empty_ids())
     return joined.select(
@@ -65,10 +155,10 @@ def mutual_lists(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def mutual_friend_counts(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+def mutual_friend_counts(pairs: DataFrame, edges: DataFrame, list_limit: int = LIST_LIMIT) -> DataFrame:
     """``user_a, user_b, mutual_count`` for every pair, zeros kept; no lists built."""
     returned = pairs.where("reciprocal").select("user_a", "user_b")
-    counts = shared_friends(returned, edges).groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("_n"))
+    counts = shared_counts(returned, edges, list_limit).withColumnRenamed("mutual_count", "_n")
     joined = pairs.select("user_a", "user_b").join(counts, ["user_a", "user_b"], "left")
     return joined.select("user_a", "user_b", F.coalesce(F.col("_n"), F.lit(0).cast("bigint")).alias("mutual_count"))
 
@@ -78,11 +168,6 @@ def mutual_count_histogram(counts: DataFrame) -> DataFrame:
     return counts.groupBy("mutual_count").agg(F.count(F.lit(1)).alias("pairs"))
 
 
-def friend_lists(edges: DataFrame) -> DataFrame:
-    """``user_id, friends``: each listing user's ascending distinct friend ids."""
-    return edges.groupBy("user_id").agg(F.array_sort(F.collect_list("friend_id")).alias("friends"))
-
-
 def pair_friend_lists(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """Each pair with both users' complete friend lists side by side.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from amity.operators import adjacency, ages, details, graph, lookups, mutual, profiles, render
 from amity.operators.ranking import top_k
+from amity.session import materialize
 from amity.sources import tables
 
 AsOf = _dt.date | str | None
@@ -28,6 +29,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._edges: DataFrame | None = None
 
     def friend_lines(self) -> DataFrame:
         return tables.read_friend_lines(self.spark, self.tables_dir)
@@ -42,7 +44,14 @@ class Inputs:
         return adjacency.parse_friend_lines(self.friend_lines())
 
     def edges(self) -> DataFrame:
-        return adjacency.friend_edges(self.parsed_friends())
+        """The distinct edges, computed once per folder and then shared.
+
+        Every pair, degree and list step reads these; materializing them
+        keeps the raw lines from being scanned and parsed once per branch.
+        """
+        if self._edges is None:
+            self._edges = materialize(adjacency.friend_edges(self.parsed_friends()))
+        return self._edges
 
     def pairs(self) -> DataFrame:
         return graph.friend_pairs(self.edges())

@@ -7,7 +7,7 @@ in what is unset.  The checkpoint folder must be shared storage named by
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the plans are designed around: adaptive execution re-plans joins
 # from measured sizes, coalesces small partitions and splits skewed ones.
@@ -44,3 +44,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder and return a
+    DataFrame that reads it back.
+
+    Used for an intermediate result that several branches of one plan read:
+    the input is scanned and parsed once instead of once per branch, and the
+    lineage is cut, so a lost executor costs a re-read of the written files
+    rather than a re-parse of the raw export.  The partitioning of ``df`` is
+    kept.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -41,9 +41,24 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it yields fewer splits than that.
+
+    A small export stored in a few Parquet row groups is read by as many
+    tasks, which leaves most cores idle through the parse and the map side
+    of the first aggregation.  Such a scan is redistributed round-robin to
+    the session's default parallelism; a large export already yields at
+    least that many splits and is left as read, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a ``(line_no, line)`` Parquet table with its declared schema."""
-    return spark.read.schema(LINES_SCHEMA).parquet(path)
+    return spread(spark.read.schema(LINES_SCHEMA).parquet(path))
 
 
 def read_friend_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

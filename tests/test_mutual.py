@@ -115,3 +115,22 @@ def test_lookups_use_the_full_result(spark, build_tables):
     folder = build_tables(lines, lookups=lookups)
     got = {(r.user_a, r.user_b): list(r.mutual) for r in q.lookup_pair_mutual_friends(spark, folder).collect()}
     assert got == {(1, 2): [3], (4, 4): [], (1, 5): []}
+
+
+@pytest.mark.parametrize("list_limit", [0, 3, 8])
+def test_long_lists_take_the_pivot_plan_with_the_same_answer(spark, build_tables, list_limit):
+    from amity.operators import adjacency, graph, mutual
+    from amity.sources import tables
+
+    lines = _random_graph(7, users=30)
+    folder = build_tables(lines)
+    _, _, expected = _brute_force(lines)
+    edges = adjacency.friend_edges(adjacency.parse_friend_lines(tables.read_friend_lines(spark, folder)))
+    pairs = graph.friend_pairs(edges)
+    got = {(r.user_a, r.user_b): list(r.mutual) for r in mutual.mutual_lists(pairs, edges, list_limit).collect()}
+    assert got == expected
+    counts = {(r.user_a, r.user_b): r.mutual_count for r in mutual.mutual_friend_counts(pairs, edges, list_limit).collect()}
+    assert counts == {k: len(v) for k, v in expected.items()}
+    returned = pairs.where("reciprocal").select("user_a", "user_b")
+    rows = sorted(tuple(r) for r in mutual.shared_friends(returned, edges, list_limit).collect())
+    assert rows == sorted((a, b, f) for (a, b), fs in expected.items() for f in fs)
