@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from amity.functions.dates import as_of_column, completed_years
 from amity.operators.profiles import current_profiles, profile_addresses, profile_birth_dates
 from amity.operators.ranking import top_k, with_positions
+from amity.session import materialize
 
 
 def user_ages(profiles: DataFrame, as_of: _dt.date | str | None = None) -> DataFrame:
@@ -61,12 +62,15 @@ def addresses_of(chosen: DataFrame, parsed_profiles: DataFrame) -> DataFrame:
 
     The profile lines are semi-joined to the chosen ids before the current
     profile is picked, so only their lines reach the shuffle.  Chosen users
-    without a usable address are dropped, not replaced.
+    without a usable address are dropped, not replaced.  The chosen rows
+    are materialized first: both joins read them, and the plan that chose
+    them (every user's mean) then runs once.
     """
+    chosen = materialize(chosen.select("user_id", "avg_age"))
     ids = F.broadcast(chosen.select("user_id"))
     lines = parsed_profiles.join(ids, "user_id", "left_semi")
     addresses = profile_addresses(current_profiles(lines))
-    return F.broadcast(chosen.select("user_id", "avg_age")).join(addresses, "user_id").select(
+    return F.broadcast(chosen).join(addresses, "user_id").select(
         "user_id", "street", "city", "state", "avg_age"
     )
 

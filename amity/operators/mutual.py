@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from amity.operators.adjacency import out_degrees
+from amity.session import materialize
 
 ID_LIST = T.ArrayType(T.LongType())
 
@@ -190,10 +191,12 @@ def pair_friend_lists(pairs: DataFrame, edges: DataFrame) -> DataFrame:
 def triangle_count(pairs: DataFrame) -> DataFrame:
     """One row: ``triangles``, closed triangles of reciprocal friendships.
 
-    Uses the same smaller-side intersection on the graph of returned
-    friendships, counting each triangle once at its two smallest ids.
+    Uses the same intersection plans on the graph of returned friendships,
+    counting each triangle once at its two smallest ids.  The returned
+    pairs are materialized first, since every branch of the intersection
+    reads them.
     """
-    returned = pairs.where("reciprocal").select("user_a", "user_b")
+    returned = materialize(pairs.where("reciprocal").select("user_a", "user_b"))
     both_ways = returned.select(F.col("user_a").alias("user_id"), F.col("user_b").alias("friend_id")).unionByName(
         returned.select(F.col("user_b").alias("user_id"), F.col("user_a").alias("friend_id"))
     )

@@ -44,17 +44,22 @@ class Inputs:
         return adjacency.parse_friend_lines(self.friend_lines())
 
     def edges(self) -> DataFrame:
+        """The distinct edges as a lazy plan, for queries that read them once."""
+        return adjacency.friend_edges(self.parsed_friends())
+
+    def shared_edges(self) -> DataFrame:
         """The distinct edges, computed once per folder and then shared.
 
-        Every pair, degree and list step reads these; materializing them
-        keeps the raw lines from being scanned and parsed once per branch.
+        The pair, degree and list steps of one query read the edges many
+        times; materializing them keeps the raw lines from being scanned
+        and parsed once per branch.
         """
         if self._edges is None:
-            self._edges = materialize(adjacency.friend_edges(self.parsed_friends()))
+            self._edges = materialize(self.edges())
         return self._edges
 
     def pairs(self) -> DataFrame:
-        return graph.friend_pairs(self.edges())
+        return graph.friend_pairs(self.shared_edges())
 
     def parsed_profiles(self) -> DataFrame:
         return profiles.parse_profile_lines(self.profile_lines())
@@ -219,7 +224,7 @@ def one_sided_friendships(spark: SparkSession, tables_dir: str) -> DataFrame:
 def friend_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per id: friends listed, listed by, returned."""
     inputs = Inputs(spark, tables_dir)
-    return graph.friend_counts(inputs.edges(), inputs.pairs())
+    return graph.friend_counts(inputs.shared_edges(), inputs.pairs())
 
 
 def most_connected_users(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -236,19 +241,19 @@ def friends_missing_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pair_friend_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each pair with both users' friend lists."""
     inputs = Inputs(spark, tables_dir)
-    return mutual.pair_friend_lists(inputs.pairs(), inputs.edges())
+    return mutual.pair_friend_lists(inputs.pairs(), inputs.shared_edges())
 
 
 def mutual_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each friend pair with its mutual friends, pairs without any kept."""
     inputs = Inputs(spark, tables_dir)
-    return mutual.mutual_lists(inputs.pairs(), inputs.edges())
+    return mutual.mutual_lists(inputs.pairs(), inputs.shared_edges())
 
 
 def mutual_friend_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each friend pair's number of mutual friends."""
     inputs = Inputs(spark, tables_dir)
-    return mutual.mutual_friend_counts(inputs.pairs(), inputs.edges())
+    return mutual.mutual_friend_counts(inputs.pairs(), inputs.shared_edges())
 
 
 def mutual_count_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,20 +267,39 @@ def triangle_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _top_pairs(inputs: Inputs, k: int) -> DataFrame:
-    counts = mutual.mutual_friend_counts(inputs.pairs(), inputs.edges())
-    return top_k(counts, [F.col("mutual_count").desc(), F.col("user_a").asc(), F.col("user_b").asc()], k)
+    """The k pairs with the most mutual friends, computed once.
+
+    Counts are ranked without building any list.  The ranked rows (at most
+    ``k``) are materialized so that the count pass runs once even though
+    the rows are read twice below.
+    """
+    counts = mutual.mutual_friend_counts(inputs.pairs(), inputs.shared_edges())
+    order = [F.col("mutual_count").desc(), F.col("user_a").asc(), F.col("user_b").asc()]
+    return materialize(top_k(counts, order, k))
+
+
+def _pairs_of(top: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The chosen pairs (with reciprocity) and the edges of their users only.
+
+    ``top`` holds at most k rows, so its users are a bounded broadcast and
+    the full edge table is filtered in place, without a shuffle.
+    """
+    users = F.broadcast(top.select(F.explode(F.array("user_a", "user_b")).alias("user_id")).distinct())
+    near = edges.join(users, "user_id", "left_semi")
+    keys = F.broadcast(top.select("user_a", "user_b"))
+    return graph.friend_pairs(near).join(keys, ["user_a", "user_b"], "left_semi"), near
 
 
 def top_mutual_pairs(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k pairs with the most mutual friends, with their lists.
 
     Counts are ranked first without building any list; lists are then
-    built for the k chosen pairs only.
+    built for the k chosen pairs only, from their users' edges.
     """
     inputs = Inputs(spark, tables_dir)
     top = _top_pairs(inputs, k)
-    chosen = inputs.pairs().join(F.broadcast(top.select("user_a", "user_b")), ["user_a", "user_b"], "left_semi")
-    lists = mutual.mutual_lists(chosen, inputs.edges()).drop("mutual_count")
+    chosen, near = _pairs_of(top, inputs.shared_edges())
+    lists = mutual.mutual_lists(chosen, near).drop("mutual_count")
     return (
         F.broadcast(top)
         .join(lists, ["user_a", "user_b"])
@@ -287,8 +311,8 @@ def top_pairs_with_details(spark: SparkSession, tables_dir: str, k: int = 10) ->
     """The k top pairs with the names and cities of their mutual friends."""
     inputs = Inputs(spark, tables_dir)
     top = _top_pairs(inputs, k)
-    chosen = inputs.pairs().join(F.broadcast(top.select("user_a", "user_b")), ["user_a", "user_b"], "left_semi")
-    named = details.details_for_pairs(chosen, inputs.edges(), inputs.name_city())
+    chosen, near = _pairs_of(top, inputs.shared_edges())
+    named = details.details_for_pairs(chosen, near, inputs.name_city())
     return (
         F.broadcast(top)
         .join(named, ["user_a", "user_b"])
@@ -299,7 +323,7 @@ def top_pairs_with_details(spark: SparkSession, tables_dir: str, k: int = 10) ->
 def mutual_friend_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each friend pair with the names and cities of its mutual friends."""
     inputs = Inputs(spark, tables_dir)
-    return details.details_for_pairs(inputs.pairs(), inputs.edges(), inputs.name_city())
+    return details.details_for_pairs(inputs.pairs(), inputs.shared_edges(), inputs.name_city())
 
 
 def named_friend_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -315,7 +339,7 @@ def _requested(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     """Pairs asked about that exist, and the edges of their users only."""
     wanted = lookups.requested_pairs(inputs.pair_lookups())
     users = wanted.select(F.explode(F.array("user_a", "user_b")).alias("user_id")).distinct()
-    edges = inputs.edges().join(users, "user_id", "left_semi")
+    edges = inputs.shared_edges().join(users, "user_id", "left_semi")
     pairs = graph.friend_pairs(edges).join(wanted, ["user_a", "user_b"], "left_semi")
     return pairs, edges
 

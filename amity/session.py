@@ -7,6 +7,9 @@ in what is unset.  The checkpoint folder must be shared storage named by
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the plans are designed around: adaptive execution re-plans joins
@@ -47,14 +50,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the session's checkpoint folder and return a
-    DataFrame that reads it back.
+    """Write ``df`` once as a Parquet table in the session's checkpoint
+    folder and return a DataFrame that reads it back.
 
     Used for an intermediate result that several branches of one plan read:
     the input is scanned and parsed once instead of once per branch, and the
     lineage is cut, so a lost executor costs a re-read of the written files
-    rather than a re-parse of the raw export.  The partitioning of ``df`` is
-    kept.
+    rather than a re-parse of the raw export.  One write job, columnar and
+    compressed; the read back gets column pruning and filter pushdown.
+    Each call writes a new folder, so concurrent queries never share one.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = os.path.join(checkpoint_dir(spark), f"amity-{uuid.uuid4().hex}")
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
