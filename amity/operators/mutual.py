@@ -72,22 +72,27 @@ def _array_shared(pairs: DataFrame, edges: DataFrame, long_users: DataFrame) ->
     return both.select("user_a", "user_b", F.array_intersect("_list_a", "_list_b").alias("_shared"))
 
 
-def _pivot_shared(pairs: DataFrame, edges: DataFrame, long_users: DataFrame) -> DataFrame:
-    """``user_a, user_b, friend_id`` per shared id of pairs with a long list.
+def _with_long_list(pairs: DataFrame, long_users: DataFrame) -> DataFrame:
+    """The ``user_a, user_b`` pairs where at least one user has a long list.
 
-    The pairs are found with semi-joins on the long-list users, so when
-    there are none the whole branch is pruned at run time.
+    Found with semi-joins on the long-list users, so when there are none
+    everything downstream is pruned at run time.
     """
     long_a = long_users.select(F.col("user_id").alias("user_a"))
     long_b = long_users.select(F.col("user_id").alias("user_b"))
     keys = pairs.select("user_a", "user_b")
-    with_long = keys.join(long_a, "user_a", "left_semi").unionByName(
+    return keys.join(long_a, "user_a", "left_semi").unionByName(
         keys.join(long_b, "user_b", "left_semi").join(long_a, "user_a", "left_anti")
     )
+
+
+def _pivot_shared(long_pairs: DataFrame, edges: DataFrame) -> DataFrame:
+    """``user_a, user_b, friend_id`` per shared id of the given pairs, each
+    intersected from the side that lists fewer friends."""
     degrees = out_degrees(edges)
     deg_a = degrees.select(F.col("user_id").alias("user_a"), F.col("degree").alias("_deg_a"))
     deg_b = degrees.select(F.col("user_id").alias("user_b"), F.col("degree").alias("_deg_b"))
-    sized = with_long.join(deg_a, "user_a").join(deg_b, "user_b")
+    sized = long_pairs.join(deg_a, "user_a").join(deg_b, "user_b")
     pivot_is_a = F.col("_deg_a") <= F.col("_deg_b")
     oriented = sized.select(
         "user_a",
@@ -112,56 +117,55 @@ def shared_friends(pairs: DataFrame, edges: DataFrame, list_limit: int = LIST_LI
     from_arrays = _array_shared(pairs, edges, long_users).select(
         "user_a", "user_b", F.explode("_shared").alias("friend_id")
     )
-    return from_arrays.unionByName(_pivot_shared(pairs, edges, long_users))
-
-
-def shared_lists(pairs: DataFrame, edges: DataFrame, list_limit: int = LIST_LIMIT) -> DataFrame:
-    """``user_a, user_b, mutual`` (ascending ids) for the given pairs.
-
-    Pairs of short lists always get a row; pairs with a long list get one
-    only when they share an id.
-    """
-    long_users = long_list_users(edges, list_limit)
-    from_arrays = _array_shared(pairs, edges, long_users).select("user_a", "user_b", F.col("_shared").alias("mutual"))
-    from_rows = (
-        _pivot_shared(pairs, edges, long_users)
-        .groupBy("user_a", "user_b")
-        .agg(F.array_sort(F.collect_list("friend_id")).alias("mutual"))
-    )
-    return from_arrays.unionByName(from_rows)
-
-
-def shared_counts(pairs: DataFrame, edges: DataFrame, list_limit: int = LIST_LIMIT) -> DataFrame:
-    """``user_a, user_b, mutual_count`` for the given pairs; no list is kept."""
-    long_users = long_list_users(edges, list_limit)
-    from_arrays = _array_shared(pairs, edges, long_users).select(
-        "user_a", "user_b", F.size("_shared").cast("bigint").alias("mutual_count")
-    )
-    from_rows = _pivot_shared(pairs, edges, long_users).groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("mutual_count"))
-    return from_arrays.unionByName(from_rows)
+    return from_arrays.unionByName(_pivot_shared(_with_long_list(pairs, long_users), edges))
 
 
 def mutual_lists(pairs: DataFrame, edges: DataFrame, list_limit: int = LIST_LIMIT) -> DataFrame:
     """Every row of ``pairs`` with ``mutual_count`` and the ascending ``mutual`` list.
 
     Reciprocal pairs get the ids both users list; one-sided and self pairs
-    get an empty list.  Pairs without mutual friends are kept.
+    get an empty list.  Pairs without mutual friends are kept.  The result
+    is a union of three disjoint parts, so no pair is joined back to the
+    full pair table: one-sided pairs, pairs of short lists (one row each
+    from the array plan) and pairs with a long list (the pivot plan's lists
+    joined to those pairs only).
     """
+    long_users = long_list_users(edges, list_limit)
     returned = pairs.where("reciprocal").select("user_a", "user_b")
-    lists = shared_lists(returned, edges, list_limit).withColumnRenamed("mutual", "_mutual")
-    joined = pairs.select("user_a", "user_b").join(lists, ["user_a", "user_b"], "left")
-    mutual = F.coalesce(F.col("_mutual"), empty_ids())
-    return joined.select(
-        "user_a", "user_b", F.size(mutual).cast("bigint").alias("mutual_count"), mutual.alias("mutual")
+    one_sided = pairs.where(~F.col("reciprocal")).select("user_a", "user_b", empty_ids().alias("mutual"))
+    from_arrays = _array_shared(returned, edges, long_users).select(
+        "user_a", "user_b", F.col("_shared").alias("mutual")
+    )
+    long_pairs = _with_long_list(returned, long_users)
+    long_lists = (
+        _pivot_shared(long_pairs, edges)
+        .groupBy("user_a", "user_b")
+        .agg(F.array_sort(F.collect_list("friend_id")).alias("_m"))
     )
+    from_rows = long_pairs.join(long_lists, ["user_a", "user_b"], "left").select(
+        "user_a", "user_b", F.coalesce("_m", empty_ids()).alias("mutual")
+    )
+    every = one_sided.unionByName(from_arrays).unionByName(from_rows)
+    return every.select("user_a", "user_b", F.size("mutual").cast("bigint").alias("mutual_count"), "mutual")
 
 
 def mutual_friend_counts(pairs: DataFrame, edges: DataFrame, list_limit: int = LIST_LIMIT) -> DataFrame:
     """``user_a, user_b, mutual_count`` for every pair, zeros kept; no lists built."""
+    long_users = long_list_users(edges, list_limit)
     returned = pairs.where("reciprocal").select("user_a", "user_b")
-    counts = shared_counts(returned, edges, list_limit).withColumnRenamed("mutual_count", "_n")
-    joined = pairs.select("user_a", "user_b").join(counts, ["user_a", "user_b"], "left")
-    return joined.select("user_a", "user_b", F.coalesce(F.col("_n"), F.lit(0).cast("bigint")).alias("mutual_count"))
+    zero = F.lit(0).cast("bigint")
+    one_sided = pairs.where(~F.col("reciprocal")).select("user_a", "user_b", zero.alias("mutual_count"))
+    from_arrays = _array_shared(returned, edges, long_users).select(
+        "user_a", "user_b", F.size("_shared").cast("bigint").alias("mutual_count")
+    )
+    long_pairs = _with_long_list(returned, long_users)
+    long_counts = (
+        _pivot_shared(long_pairs, edges).groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("_n"))
+    )
+    from_rows = long_pairs.join(long_counts, ["user_a", "user_b"], "left").select(
+        "user_a", "user_b", F.coalesce("_n", zero).alias("mutual_count")
+    )
+    return one_sided.unionByName(from_arrays).unionByName(from_rows)
 
 
 def mutual_count_histogram(counts: DataFrame) -> DataFrame:
