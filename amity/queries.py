@@ -340,10 +340,14 @@ def named_friend_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _requested(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    """Pairs asked about that exist, and the edges of their users only."""
+    """Pairs asked about that exist, and the edges of their users only.
+
+    Only the requested users' edges are kept, and they are materialized
+    once, since the pair and intersection steps read them several times.
+    """
     wanted = lookups.requested_pairs(inputs.pair_lookups())
     users = wanted.select(F.explode(F.array("user_a", "user_b")).alias("user_id")).distinct()
-    edges = inputs.shared_edges().join(users, "user_id", "left_semi")
+    edges = materialize(inputs.edges().join(users, "user_id", "left_semi"))
     pairs = graph.friend_pairs(edges).join(wanted, ["user_a", "user_b"], "left_semi")
     return pairs, edges
 
