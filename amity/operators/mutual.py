@@ -192,18 +192,23 @@ def pair_friend_lists(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def triangle_count(pairs: DataFrame) -> DataFrame:
+def triangle_count(pairs: DataFrame, list_limit: int = LIST_LIMIT) -> DataFrame:
     """One row: ``triangles``, closed triangles of reciprocal friendships.
 
-    Uses the same intersection plans on the graph of returned friendships,
-    counting each triangle once at its two smallest ids.  The returned
-    pairs are materialized first, since every branch of the intersection
+    A triangle ``a < b < c`` is counted once, at its pair ``(a, b)``, as
+    the ``c`` both ``a`` and ``b`` reach forward (to a larger id).  The
+    returned pairs are exactly those forward links, so each pair's forward
+    lists are intersected with the same array and pivot plans as mutual
+    friends; the forward lists are half the full lists and only sizes are
+    summed.  The returned pairs are materialized first, since every branch
     reads them.
     """
     returned = materialize(pairs.where("reciprocal").select("user_a", "user_b"))
-    both_ways = returned.select(F.col("user_a").alias("user_id"), F.col("user_b").alias("friend_id")).unionByName(
-        returned.select(F.col("user_b").alias("user_id"), F.col("user_a").alias("friend_id"))
+    forward = returned.select(F.col("user_a").alias("user_id"), F.col("user_b").alias("friend_id"))
+    long_users = long_list_users(forward, list_limit)
+    from_arrays = _array_shared(returned, forward, long_users).select(F.size("_shared").cast("bigint").alias("_n"))
+    from_rows = _pivot_shared(_with_long_list(returned, long_users), forward).select(
+        F.lit(1).cast("bigint").alias("_n")
     )
-    shared = shared_friends(returned, both_ways)
-    closing = shared.where(F.col("friend_id") > F.col("user_b"))
-    return closing.agg(F.count(F.lit(1)).alias("triangles"))
+    total = from_arrays.unionByName(from_rows).agg(F.sum("_n").alias("_t"))
+    return total.select(F.coalesce("_t", F.lit(0).cast("bigint")).alias("triangles"))

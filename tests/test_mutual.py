@@ -134,3 +134,20 @@ def test_long_lists_take_the_pivot_plan_with_the_same_answer(spark, build_tables
     returned = pairs.where("reciprocal").select("user_a", "user_b")
     rows = sorted(tuple(r) for r in mutual.shared_friends(returned, edges, list_limit).collect())
     assert rows == sorted((a, b, f) for (a, b), fs in expected.items() for f in fs)
+
+
+@pytest.mark.parametrize("list_limit", [0, 2])
+def test_triangles_with_long_forward_lists(spark, build_tables, list_limit):
+    from amity.operators import adjacency, graph, mutual
+    from amity.sources import tables
+
+    lines = _random_graph(8, users=25)
+    folder = build_tables(lines)
+    _, pairs, _ = _brute_force(lines)
+    returned = {k for k, r in pairs.items() if r}
+    nodes = sorted({x for k in returned for x in k})
+    expected = sum(
+        1 for a, b, c in combinations(nodes, 3) if (a, b) in returned and (a, c) in returned and (b, c) in returned
+    )
+    edges = adjacency.friend_edges(adjacency.parse_friend_lines(tables.read_friend_lines(spark, folder)))
+    assert mutual.triangle_count(graph.friend_pairs(edges), list_limit).first().triangles == expected
