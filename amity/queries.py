@@ -228,7 +228,8 @@ def one_sided_friendships(spark: SparkSession, tables_dir: str) -> DataFrame:
 def friend_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per id: friends listed, listed by, returned."""
     inputs = Inputs(spark, tables_dir)
-    return graph.friend_counts(inputs.shared_edges(), inputs.pairs())
+    edges = inputs.shared_edges()
+    return graph.friend_counts(edges, graph.friend_pairs(edges))
 
 
 def most_connected_users(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -245,7 +246,8 @@ def friends_missing_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pair_friend_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each pair with both users' friend lists."""
     inputs = Inputs(spark, tables_dir)
-    return mutual.pair_friend_lists(inputs.pairs(), inputs.shared_edges())
+    edges = inputs.shared_edges()
+    return mutual.pair_friend_lists(graph.friend_pairs(edges), edges)
 
 
 def mutual_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
