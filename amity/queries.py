@@ -30,7 +30,6 @@ class Inputs:
         self.spark = spark
         self.tables_dir = tables_dir
         self._edges: DataFrame | None = None
-        self._pairs: DataFrame | None = None
 
     def friend_lines(self) -> DataFrame:
         return tables.read_friend_lines(self.spark, self.tables_dir)
@@ -60,10 +59,12 @@ class Inputs:
         return self._edges
 
     def pairs(self) -> DataFrame:
-        """Every friend pair, computed once per folder and then shared."""
-        if self._pairs is None:
-            self._pairs = materialize(graph.friend_pairs(self.shared_edges()))
-        return self._pairs
+        """Every friend pair over the shared edges.
+
+        Branches that read the pairs share one shuffle: the grouped count
+        below each of them is the same plan, which Spark reuses.
+        """
+        return graph.friend_pairs(self.shared_edges())
 
     def parsed_profiles(self) -> DataFrame:
         return profiles.parse_profile_lines(self.profile_lines())
