@@ -14,21 +14,30 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 # Splits a text into chunks that the tokenizer treats independently.
 _CHUNK = re.compile(r"[^ \t\n\r]+")
 # Marks a word's end inside the automaton; byte-level text has no line feeds.
 _END = "\n"
 # Encoded chunks kept per Python worker, and the longest chunk kept.
-_CACHED_CHUNKS = 400_000
+_CACHED_CHUNKS = 300_000
 _CACHED_LENGTH = 100
+# Documents encoded at a time, which bounds a worker's memory.
+_SLICE_ROWS = 256
+# How the tokenizer splits a lower-case ASCII chunk; only letters matter here,
+# as white space and control characters take the general way.
+_PLAIN_CHUNK = re.compile(r"[!-~]+")
+_PLAIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+_PLAIN_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 class WordBpe:
@@ -77,6 +86,8 @@ class WordBpe:
                 self._automaton.add_word(plain[i], (i, len(plain[i])))
         self._automaton.make_automaton()
         self._cache: dict[str, bytes] = {}
+        self._words: dict[str, bytes] = {}
+        self._plain = _PLAIN_SPLIT in text.replace("\\\\", "\\")
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The symbols that stand at one side of ``token`` while it is built,
@@ -103,24 +114,39 @@ class WordBpe:
         return False
 
     def _can_follow(self, left: int, right: int) -> bool:
+        """Whether no merge would join the two tokens across their border."""
         pair = (left, right)
-        known = self._compatible.get(pair)
-        if known is None:
-            if len(self._compatible) >= 2_000_000:
-                self._compatible.clear()
-            known = pair not in self._rank and not self._joined_early(left, right)
-            self._compatible[pair] = known
-        return known
-
-    def _word(self, word: str) -> list[int]:
-        """Token ids of one byte-level word."""
+        if len(self._compatible) >= 500_000:
+            self._compatible.clear()
+        fits = self._compatible[pair] = pair not in self._rank and not self._joined_early(left, right)
+        return fits
+
+    def _word(self, word: str) -> bytes:
+        """Packed token ids of one byte-level word."""
+        ids = self._words.get(word)
+        if ids is None:
+            ids = array("I", self._word_by_prefixes(word)).tobytes()
+            if len(word) <= _CACHED_LENGTH:
+                if len(self._words) >= 2 * _CACHED_CHUNKS:
+                    self._words.clear()
+                self._words[word] = ids
+        return ids
+
+    def _word_by_prefixes(self, word: str) -> list[int]:
         last: list[tuple[int, int] | None] = [None] * (len(word) + 2)
-        for end, (token, length) in self._automaton.iter(word + _END):
+        compatible = self._compatible
+        for end, found in self._automaton.iter(word + _END):
             if last[end + 1] is None:
-                before = end + 1 - length
-                if before == 0 or (last[before] and self._can_follow(last[before][0], token)):
-                    last[end + 1] = (token, length)
-        ids, at = [], len(word) + 1
+                before = end + 1 - found[1]
+                if before:
+                    left = last[before]
+                    if left is None:
+                        continue
+                    fits = compatible.get((left[0], found[0]))
+                    if not (self._can_follow(left[0], found[0]) if fits is None else fits):
+                        continue
+                last[end + 1] = found
+        ids, at = [], len(word) + 1  # followed back from the end
         while at:
             token, length = last[at]
             ids.append(token)
@@ -128,14 +154,16 @@ class WordBpe:
         return ids[::-1]
 
     def _chunk(self, chunk: str) -> bytes:
-        ids: list[int] = []
+        if self._plain and _PLAIN_CHUNK.fullmatch(chunk) and not self._special_at.search(chunk):
+            return b"".join(map(self._word, _PLAIN_WORDS.findall(chunk.lower())))
+        ids: list[bytes] = []
         for piece in self._special_at.split(chunk):
             if piece in self._special:
-                ids.append(self._special[piece])
+                ids.append(array("I", [self._special[piece]]).tobytes())
             elif piece:
                 for word, _ in self._splitter.pre_tokenize_str(self._normalizer.normalize_str(piece)):
-                    ids += self._word(word)
-        return np.array(ids, "<u4").tobytes()
+                    ids.append(self._word(word))
+        return b"".join(ids)
 
     def encode(self, text: str | None) -> bytes:
         """Token ids of ``text`` as little-endian unsigned 32-bit integers."""
@@ -151,9 +179,9 @@ class WordBpe:
             out.append(ids)
         return b"".join(out)
 
-    def decode(self, ids: bytes) -> str:
+    def decode(self, ids: bytes | None) -> str:
         """The tokens of ``ids`` joined by spaces, special ones included."""
-        return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
 
 
 @lru_cache(maxsize=2)
@@ -168,51 +196,42 @@ def tokenizer_text(path: str | None = None) -> str:
         return file.read()
 
 
-def encoder(spark: SparkSession, path: str | None = None):
-    """A function of a text column: its token ids as packed little-endian uint32 (binary).
-
-    Null and empty texts give empty ids.  The vocabulary file is read once on
-    the driver and sent to the executors (a few MB, whatever the data's size).
-    """
-    vocabulary = spark.sparkContext.broadcast(tokenizer_text(path))
-
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = _loaded(vocabulary.value)
-        for texts in batches:
-            yield texts.map(bpe.encode)
+def n_tokens(ids: Column) -> Column:
+    """How many ids a packed column holds (bigint)."""
+    return (F.octet_length(ids) / 4).cast("bigint")
 
-    return encode
 
+def _with_column(rows: DataFrame, source: str, name: str, kind: BinaryType | StringType, path: str | None, convert) -> DataFrame:
+    """``rows`` with ``name``, what ``convert(vocabulary, value)`` makes of ``source``.
 
-def decoder(spark: SparkSession, path: str | None = None):
-    """A function of a column of packed ids: the decoded text.  Null gives an empty text."""
-    vocabulary = spark.sparkContext.broadcast(tokenizer_text(path))
+    The vocabulary file is read once on the driver and sent to the executors
+    (a few MB, whatever the data's size).
+    """
+    vocabulary = rows.sparkSession.sparkContext.broadcast(tokenizer_text(path))
+    rows = rows.drop(name) if name != source else rows
+    at, made = rows.columns.index(source), pa.binary() if isinstance(kind, BinaryType) else pa.string()
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _loaded(vocabulary.value)
-        for ids in batches:
-            yield ids.map(lambda packed: bpe.decode(packed or b""))
-
-    return decode
-
+        for batch in batches:
+            for start in range(0, batch.num_rows, _SLICE_ROWS):
+                part = batch.slice(start, _SLICE_ROWS)
+                values = pa.array([convert(bpe, x.as_py()) for x in part.column(at)], made)
+                yield pa.RecordBatch.from_arrays([*part.columns, values], [*part.schema.names, name])
 
-def n_tokens(ids: Column) -> Column:
-    """How many ids a packed column holds (bigint)."""
-    return (F.octet_length(ids) / 4).cast("bigint")
+    return rows.mapInArrow(add, StructType([*rows.schema.fields, StructField(name, kind)]))
 
 
 def encode_documents(documents: DataFrame, path: str | None = None, text: str = "text") -> DataFrame:
-    """``documents`` with ``token_ids`` (packed uint32) and ``n_tokens``.
+    """``documents`` with ``token_ids`` and ``n_tokens``.
 
-    Columns of these names that the input already has are replaced.
+    ``token_ids`` is binary: the ids as little-endian unsigned 32-bit integers.
+    Null and empty texts have none.  Input columns of these names are replaced.
     """
-    encode = encoder(documents.sparkSession, path)
-    return documents.withColumn("token_ids", encode(F.col(text))).withColumn("n_tokens", n_tokens(F.col("token_ids")))
+    encoded = _with_column(documents, text, "token_ids", BinaryType(), path, WordBpe.encode)
+    return encoded.withColumn("n_tokens", n_tokens(F.col("token_ids")))
 
 
 def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:
-    """``encoded`` with ``decoded``, the text that its ``token_ids`` stand for."""
-    decode = decoder(encoded.sparkSession, path)
-    return encoded.withColumn("decoded", decode(F.col("token_ids")))
+    """``encoded`` with ``decoded``, the text that its ``token_ids`` stand for; empty for null."""
+    return _with_column(encoded, "token_ids", "decoded", StringType(), path, WordBpe.decode)
