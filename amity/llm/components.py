@@ -17,6 +17,13 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one link to a smaller one, which has none itself."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("node").alias("id"), F.lit(1).alias("up")), F.struct(F.col("other").alias("id"), F.lit(0).alias("up")))).alias("end"))
+    ups = ends.groupBy("end.id").agg(F.sum("end.up").alias("ups"), F.count(F.lit(1)).alias("ends"))
+    return ups.where("ups > 1 or (ups = 1 and ends > 1)").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every linked node; the component is its smallest node.
 
@@ -28,8 +35,7 @@ def components(links: DataFrame) -> DataFrame:
     edges = materialize(
         links.where("node != other").select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
     )
-    before = None
-    while True:
+    while not _are_stars(edges):
         sides = _both_ways(edges)
         least = materialize(_smallest_reachable(sides))
         larger = (
@@ -42,10 +48,5 @@ def components(links: DataFrame) -> DataFrame:
         edges = materialize(
             smaller.where("node != other").unionByName(least.withColumnRenamed("least", "other")).distinct()
         )
-        # Stars stay as they are, so an unchanged set of links ends the passes.
-        now = edges.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(node, other))"), F.sum(F.expr("shiftright(xxhash64(other, node), 24)"))).first()
-        if now == before:
-            break
-        before = now
     roots = edges.select(F.col("other").alias("node"), F.col("other").alias("component")).distinct()
     return edges.withColumnRenamed("other", "component").unionByName(roots)

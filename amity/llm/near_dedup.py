@@ -162,13 +162,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     shared = buckets.where("node != other").groupBy("node", "other").agg(F.count(F.lit(1)).alias("n"))
     shared = materialize(shared)
     likeliest = shared.groupBy("node").agg(F.max_by("other", F.struct("n", -F.col("other"))).alias("other"))
-    links = materialize(_confirmed(documents, likeliest))
-    found = materialize(components(links))
-    open_pairs = _apart(shared.select("node", "other"), found)
-    links = materialize(links.unionByName(_confirmed(documents, materialize(open_pairs))))
-    found = materialize(components(links))
-    links = links.unionByName(_confirmed(documents, materialize(_pairs_left(buckets, found))))
-    found = materialize(components(links))
+    found = materialize(components(_confirmed(documents, likeliest)))
+    found = _joined(documents, found, _apart(shared.select("node", "other"), found))
+    found = _joined(documents, found, _pairs_left(buckets, found))
 
     # Copies under another id follow the text that stands for them.
     group = texts.join(found, texts["text_id"] == found["node"], "left").select(
@@ -181,6 +177,17 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     )
 
 
+def _joined(documents: DataFrame, found: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The components ``found``, joined where ``pairs`` are confirmed."""
+    pairs = materialize(pairs)
+    if pairs.isEmpty():
+        return found
+    links = materialize(_confirmed(documents, pairs))
+    if links.isEmpty():
+        return found
+    return materialize(components(found.withColumnRenamed("component", "other").unionByName(links)))
+
+
 def _named(rows: DataFrame, found: DataFrame, column: str) -> DataFrame:
     """``rows`` with the component of ``column``, the text itself where it has no links."""
     names = found.select(F.col("node").alias("_node"), F.col("component").alias("_found"))
