@@ -31,6 +31,9 @@ SIMILARITY = 75
 BANDS, ROWS = 48, 6
 # Texts that one task compares with the same text.
 GROUP_TEXTS = 256
+# Rows of ids (20 bytes each) up to which they are sent to the texts; longer
+# lists are joined by shuffling both.
+BROADCAST_ROWS = 1_000_000
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _PIECE = 2048
@@ -123,6 +126,8 @@ def _confirmed(documents: DataFrame, pairs: DataFrame) -> DataFrame:
         F.col("other").alias("doc_id"), "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     )
     wanted = materialize(parted.unionByName(firsts))
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
     texts = documents.select(F.col("doc_id").cast("bigint"), "text").join(wanted, "doc_id")
 
     def compare(group: pa.Table) -> pa.Table:
