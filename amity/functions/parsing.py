@@ -44,8 +44,9 @@ def is_valid_friend_line(fields: Column) -> Column:
 
 
 # A valid adjacency line once cleaned: decimal id, tab, decimal ids joined by
-# commas, possibly followed by trailing commas.
-_WELL_FORMED_FRIEND_LINE = "^[0-9]+\\t[0-9]+(,[0-9]+)*,*$"
+# commas, possibly followed by trailing commas.  The quantifiers never give
+# back what they took, so a list of any length is matched without recursion.
+_WELL_FORMED_FRIEND_LINE = "^[0-9]++\\t[0-9]++(?:,[0-9]++)*+,*$"
 
 
 def checked_friend_fields(line: Column) -> Column:
@@ -61,13 +62,6 @@ def checked_friend_fields(line: Column) -> Column:
     )
 
 
-def strict_id(text: Column) -> Column:
-    """Parse one decimal id as 64-bit, failing the job on anything else."""
-    return F.when(text.rlike(DECIMAL_ID), text.cast("bigint")).otherwise(
-        F.raise_error(F.concat(F.lit("malformed id: '"), text, F.lit("'")))
-    )
-
-
 def parsed_friend_ids(fields: Column) -> Column:
     """``array<bigint>`` of the friend ids of checked fields, in line order."""
     return F.split(friend_list_text(fields), ",", -1).cast("array<bigint>")

@@ -26,8 +26,12 @@ def user_ages(profiles: DataFrame, as_of: _dt.date | str | None = None) -> DataF
 
 
 def friend_ages(edges: DataFrame, ages: DataFrame) -> DataFrame:
-    """Each edge whose friend has a known age, with that age."""
-    friend = ages.select(F.col("user_id").alias("friend_id"), "age")
+    """Each edge whose friend has a known age, with that age.
+
+    The ages are materialized first, so that Spark can split the listings of a
+    friend whom very many users list.
+    """
+    friend = materialize(ages.select(F.col("user_id").alias("friend_id"), "age"))
     return edges.join(friend, "friend_id").select("user_id", "friend_id", "age")
 
 
@@ -67,10 +71,10 @@ def addresses_of(chosen: DataFrame, parsed_profiles: DataFrame) -> DataFrame:
     them (every user's mean) then runs once.
     """
     chosen = materialize(chosen.select("user_id", "avg_age"))
-    ids = F.broadcast(chosen.select("user_id"))
+    ids = chosen.select("user_id")
     lines = parsed_profiles.join(ids, "user_id", "left_semi")
     addresses = profile_addresses(current_profiles(lines))
-    return F.broadcast(chosen).join(addresses, "user_id").select(
+    return chosen.join(addresses, "user_id").select(
         "user_id", "street", "city", "state", "avg_age"
     )
 

@@ -1,22 +1,11 @@
 """Mutual friends of friend pairs.
 
-Two plans share the work, split by how many friends each user lists:
-
-* **Array plan** - when both users of a pair list at most ``list_limit``
-  friends, both sorted lists travel with the pair and one
-  ``array_intersect`` inside whole-stage codegen finds the shared ids.  A
-  pair row then carries at most ``2 * list_limit`` ids, and most pairs of a
-  social graph are of this kind.
-* **Pivot plan** - when either user lists more, the edges of whichever
-  user lists fewer friends (the *pivot*) are expanded and a semi-join keeps
-  the ids the other user lists too.  The rows produced are the sum over
-  such pairs of the smaller degree, so a hub is only expanded for pairs
-  with another hub, and a hub's list is never gathered in one row or task.
-
-Lists are built only for users under the limit, after their degree is
-known, so no aggregation ever collects a hub's list.  Every pair is handled
-by exactly one plan and the answer is exact either way; no group emits all
-pairs of its members.
+Of each pair, the user who lists fewer friends is the *pivot*: its edges are
+expanded and a semi-join keeps the ids that the other user lists too.  The
+rows produced are the sum over all pairs of the smaller degree, so a hub is
+only expanded for pairs with another hub, and no list is gathered in one row
+before it is the requested output.  The plan is the same for lists of any
+length.
 """
 
 from __future__ import annotations
@@ -30,10 +19,6 @@ from amity.session import materialize
 
 ID_LIST = T.ArrayType(T.LongType())
 
-# Users listing at most this many friends are intersected as sorted arrays;
-# a pair row then holds at most twice this many ids (16 KB at 1000).
-LIST_LIMIT = 1000
-
 
 def empty_ids() -> F.Column:
     return F.array().cast(ID_LIST)
@@ -44,55 +29,18 @@ def friend_lists(edges: DataFrame) -> DataFrame:
     return edges.groupBy("user_id").agg(F.array_sort(F.collect_list("friend_id")).alias("friends"))
 
 
-def long_list_users(edges: DataFrame, list_limit: int = LIST_LIMIT) -> DataFrame:
-    """``user_id`` of the users listing more than ``list_limit`` friends.
-
-    Built from partial counts, so a hub costs one counter per map task.
-    """
-    return out_degrees(edges).where(F.col("degree") > list_limit).select("user_id")
-
-
-def short_friend_lists(edges: DataFrame, long_users: DataFrame) -> DataFrame:
-    """Sorted friend lists of every listing user not in ``long_users``.
-
-    The long lists are dropped before the edges are grouped, so no task
-    ever collects a hub's list.  When the set of long lists is small, Spark
-    broadcasts it from its measured size and the edges are filtered in
-    place.
-    """
-    return friend_lists(edges.join(long_users, "user_id", "left_anti"))
-
-
-def _array_shared(pairs: DataFrame, edges: DataFrame, long_users: DataFrame) -> DataFrame:
-    """``user_a, user_b, _shared`` (ascending ids) for pairs of short lists."""
-    lists = short_friend_lists(edges, long_users)
-    list_a = lists.select(F.col("user_id").alias("user_a"), F.col("friends").alias("_list_a"))
-    list_b = lists.select(F.col("user_id").alias("user_b"), F.col("friends").alias("_list_b"))
-    both = pairs.select("user_a", "user_b").join(list_a, "user_a").join(list_b, "user_b")
-    return both.select("user_a", "user_b", F.array_intersect("_list_a", "_list_b").alias("_shared"))
-
-
-def _with_long_list(pairs: DataFrame, long_users: DataFrame) -> DataFrame:
-    """The ``user_a, user_b`` pairs where at least one user has a long list.
+def shared_friends(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+    """``user_a, user_b, friend_id`` for every id both users of a pair list.
 
-    Found with semi-joins on the long-list users, so when there are none
-    everything downstream is pruned at run time.
+    ``pairs`` holds ``user_a, user_b``; every pair is intersected, so pass
+    reciprocal pairs only when that is the rule.  Degrees are materialized
+    before they are joined: Spark splits a popular user's pairs only when both
+    inputs of the join come straight from a shuffle.
     """
-    long_a = long_users.select(F.col("user_id").alias("user_a"))
-    long_b = long_users.select(F.col("user_id").alias("user_b"))
-    keys = pairs.select("user_a", "user_b")
-    return keys.join(long_a, "user_a", "left_semi").unionByName(
-        keys.join(long_b, "user_b", "left_semi").join(long_a, "user_a", "left_anti")
-    )
-
-
-def _pivot_shared(long_pairs: DataFrame, edges: DataFrame) -> DataFrame:
-    """``user_a, user_b, friend_id`` per shared id of the given pairs, each
-    intersected from the side that lists fewer friends."""
-    degrees = out_degrees(edges)
+    degrees = materialize(out_degrees(edges))
     deg_a = degrees.select(F.col("user_id").alias("user_a"), F.col("degree").alias("_deg_a"))
     deg_b = degrees.select(F.col("user_id").alias("user_b"), F.col("degree").alias("_deg_b"))
-    sized = long_pairs.join(deg_a, "user_a").join(deg_b, "user_b")
+    sized = pairs.select("user_a", "user_b").join(deg_a, "user_a").join(deg_b, "user_b")
     pivot_is_a = F.col("_deg_a") <= F.col("_deg_b")
     oriented = sized.select(
         "user_a",
@@ -107,65 +55,27 @@ def _pivot_shared(long_pairs: DataFrame, edges: DataFrame) -> DataFrame:
     return shared.select("user_a", "user_b", "friend_id")
 
 
-def shared_friends(pairs: DataFrame, edges: DataFrame, list_limit: int = LIST_LIMIT) -> DataFrame:
-    """``user_a, user_b, friend_id`` for every id both users of a pair list.
-
-    ``pairs`` holds ``user_a, user_b``; every pair is intersected, so pass
-    reciprocal pairs only when that is the rule.
-    """
-    long_users = long_list_users(edges, list_limit)
-    from_arrays = _array_shared(pairs, edges, long_users).select(
-        "user_a", "user_b", F.explode("_shared").alias("friend_id")
-    )
-    return from_arrays.unionByName(_pivot_shared(_with_long_list(pairs, long_users), edges))
-
-
-def mutual_lists(pairs: DataFrame, edges: DataFrame, list_limit: int = LIST_LIMIT) -> DataFrame:
+def mutual_lists(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """Every row of ``pairs`` with ``mutual_count`` and the ascending ``mutual`` list.
 
     Reciprocal pairs get the ids both users list; one-sided and self pairs
-    get an empty list.  Pairs without mutual friends are kept.  The result
-    is a union of three disjoint parts, so no pair is joined back to the
-    full pair table: one-sided pairs, pairs of short lists (one row each
-    from the array plan) and pairs with a long list (the pivot plan's lists
-    joined to those pairs only).
+    get an empty list.  Pairs without mutual friends are kept.
     """
-    long_users = long_list_users(edges, list_limit)
-    returned = pairs.where("reciprocal").select("user_a", "user_b")
-    one_sided = pairs.where(~F.col("reciprocal")).select("user_a", "user_b", empty_ids().alias("mutual"))
-    from_arrays = _array_shared(returned, edges, long_users).select(
-        "user_a", "user_b", F.col("_shared").alias("mutual")
-    )
-    long_pairs = _with_long_list(returned, long_users)
-    long_lists = (
-        _pivot_shared(long_pairs, edges)
+    lists = (
+        shared_friends(pairs.where("reciprocal"), edges)
         .groupBy("user_a", "user_b")
         .agg(F.array_sort(F.collect_list("friend_id")).alias("_m"))
     )
-    from_rows = long_pairs.join(long_lists, ["user_a", "user_b"], "left").select(
-        "user_a", "user_b", F.coalesce("_m", empty_ids()).alias("mutual")
-    )
-    every = one_sided.unionByName(from_arrays).unionByName(from_rows)
+    joined = pairs.select("user_a", "user_b").join(lists, ["user_a", "user_b"], "left")
+    every = joined.select("user_a", "user_b", F.coalesce("_m", empty_ids()).alias("mutual"))
     return every.select("user_a", "user_b", F.size("mutual").cast("bigint").alias("mutual_count"), "mutual")
 
 
-def mutual_friend_counts(pairs: DataFrame, edges: DataFrame, list_limit: int = LIST_LIMIT) -> DataFrame:
+def mutual_friend_counts(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """``user_a, user_b, mutual_count`` for every pair, zeros kept; no lists built."""
-    long_users = long_list_users(edges, list_limit)
-    returned = pairs.where("reciprocal").select("user_a", "user_b")
-    zero = F.lit(0).cast("bigint")
-    one_sided = pairs.where(~F.col("reciprocal")).select("user_a", "user_b", zero.alias("mutual_count"))
-    from_arrays = _array_shared(returned, edges, long_users).select(
-        "user_a", "user_b", F.size("_shared").cast("bigint").alias("mutual_count")
-    )
-    long_pairs = _with_long_list(returned, long_users)
-    long_counts = (
-        _pivot_shared(long_pairs, edges).groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("_n"))
-    )
-    from_rows = long_pairs.join(long_counts, ["user_a", "user_b"], "left").select(
-        "user_a", "user_b", F.coalesce("_n", zero).alias("mutual_count")
-    )
-    return one_sided.unionByName(from_arrays).unionByName(from_rows)
+    ones = shared_friends(pairs.where("reciprocal"), edges).select("user_a", "user_b", F.lit(1).alias("_n"))
+    zeros = pairs.select("user_a", "user_b", F.lit(0).alias("_n"))
+    return ones.unionByName(zeros).groupBy("user_a", "user_b").agg(F.sum("_n").cast("bigint").alias("mutual_count"))
 
 
 def mutual_count_histogram(counts: DataFrame) -> DataFrame:
@@ -179,7 +89,7 @@ def pair_friend_lists(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     The lists are the requested output, so each is joined to its pairs; a
     user without a line of its own gets an empty list.
     """
-    lists = friend_lists(edges)
+    lists = materialize(friend_lists(edges))
     list_a = lists.select(F.col("user_id").alias("user_a"), F.col("friends").alias("_fa"))
     list_b = lists.select(F.col("user_id").alias("user_b"), F.col("friends").alias("_fb"))
     joined = pairs.join(list_a, "user_a", "left").join(list_b, "user_b", "left")
@@ -192,23 +102,14 @@ def pair_friend_lists(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def triangle_count(pairs: DataFrame, list_limit: int = LIST_LIMIT) -> DataFrame:
+def triangle_count(pairs: DataFrame) -> DataFrame:
     """One row: ``triangles``, closed triangles of reciprocal friendships.
 
     A triangle ``a < b < c`` is counted once, at its pair ``(a, b)``, as
     the ``c`` both ``a`` and ``b`` reach forward (to a larger id).  The
-    returned pairs are exactly those forward links, so each pair's forward
-    lists are intersected with the same array and pivot plans as mutual
-    friends; the forward lists are half the full lists and only sizes are
-    summed.  The returned pairs are materialized first, since every branch
-    reads them.
+    returned pairs are exactly those forward links, so they are intersected
+    like friend lists, at half their length.
     """
     returned = materialize(pairs.where("reciprocal").select("user_a", "user_b"))
     forward = returned.select(F.col("user_a").alias("user_id"), F.col("user_b").alias("friend_id"))
-    long_users = long_list_users(forward, list_limit)
-    from_arrays = _array_shared(returned, forward, long_users).select(F.size("_shared").cast("bigint").alias("_n"))
-    from_rows = _pivot_shared(_with_long_list(returned, long_users), forward).select(
-        F.lit(1).cast("bigint").alias("_n")
-    )
-    total = from_arrays.unionByName(from_rows).agg(F.sum("_n").alias("_t"))
-    return total.select(F.coalesce("_t", F.lit(0).cast("bigint")).alias("triangles"))
+    return shared_friends(returned, forward).agg(F.count(F.lit(1)).alias("triangles"))

@@ -8,6 +8,8 @@ so a user with many repeated lines never gathers them in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,15 +71,16 @@ def unparsed_birth_dates(lines: DataFrame) -> DataFrame:
     )
 
 
-def current_profiles(parsed: DataFrame) -> DataFrame:
-    """One row per user: the accepted line with the greatest ``line_no``.
+def current_profiles(parsed: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS) -> DataFrame:
+    """One row per user: ``columns`` of the accepted line with the greatest ``line_no``.
 
-    Every column comes from that one line; fields are never mixed.
+    Every column comes from that one line; fields are never mixed.  Only the
+    columns asked for are shuffled.
     """
-    latest = parsed.groupBy("user_id").agg(
-        F.max_by(F.struct(*PROFILE_COLUMNS), F.col("line_no")).alias("_p")
-    )
-    return latest.select("user_id", *[F.col(f"_p.{c}").alias(c) for c in PROFILE_COLUMNS])
+    if len(columns) == 1:
+        return parsed.groupBy("user_id").agg(F.max_by(columns[0], "line_no").alias(columns[0]))
+    latest = parsed.groupBy("user_id").agg(F.max_by(F.struct(*columns), F.col("line_no")).alias("_p"))
+    return latest.select("user_id", *[F.col(f"_p.{c}").alias(c) for c in columns])
 
 
 def profile_name_city(profiles: DataFrame) -> DataFrame:

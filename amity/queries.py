@@ -69,14 +69,15 @@ class Inputs:
     def parsed_profiles(self) -> DataFrame:
         return profiles.parse_profile_lines(self.profile_lines())
 
-    def profiles(self) -> DataFrame:
-        return profiles.current_profiles(self.parsed_profiles())
+    def profiles(self, *columns: str) -> DataFrame:
+        """Current profiles with ``columns``, or with all."""
+        return profiles.current_profiles(self.parsed_profiles(), columns or profiles.PROFILE_COLUMNS)
 
     def name_city(self) -> DataFrame:
-        return profiles.profile_name_city(self.profiles())
+        return profiles.profile_name_city(self.profiles("name", "city"))
 
     def averages(self, as_of: AsOf = None) -> DataFrame:
-        known = ages.user_ages(self.profiles(), as_of)
+        known = ages.user_ages(self.profiles("dob"), as_of)
         return ages.average_friend_age(ages.friend_ages(self.edges(), known))
 
 
@@ -210,7 +211,7 @@ def oldest_friend_circles(spark: SparkSession, tables_dir: str, as_of: AsOf = No
 def friend_age_report(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Every user's mean friend age with the user's address."""
     inputs = Inputs(spark, tables_dir)
-    return ages.friend_age_report(inputs.averages(as_of), profiles.profile_addresses(inputs.profiles()))
+    return ages.friend_age_report(inputs.averages(as_of), profiles.profile_addresses(inputs.profiles("street", "city", "state")))
 
 
 # -- pairs and mutual friends ----------------------------------------------
@@ -288,12 +289,12 @@ def _top_pairs(inputs: Inputs, k: int) -> DataFrame:
 def _pairs_of(top: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The chosen pairs (with reciprocity) and the edges of their users only.
 
-    ``top`` holds at most k rows, so its users are a bounded broadcast and
-    the full edge table is filtered in place, without a shuffle.
+    ``top`` holds at most k rows; for a usual k Spark broadcasts its users and
+    filters the edge table in place, without a shuffle.
     """
-    users = F.broadcast(top.select(F.explode(F.array("user_a", "user_b")).alias("user_id")).distinct())
+    users = top.select(F.explode(F.array("user_a", "user_b")).alias("user_id")).distinct()
     near = edges.join(users, "user_id", "left_semi")
-    keys = F.broadcast(top.select("user_a", "user_b"))
+    keys = top.select("user_a", "user_b")
     return graph.friend_pairs(near).join(keys, ["user_a", "user_b"], "left_semi"), near
 
 
@@ -308,8 +309,7 @@ def top_mutual_pairs(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
     chosen, near = _pairs_of(top, inputs.shared_edges())
     lists = mutual.mutual_lists(chosen, near).drop("mutual_count")
     return (
-        F.broadcast(top)
-        .join(lists, ["user_a", "user_b"])
+        top.join(lists, ["user_a", "user_b"])
         .select("position", "user_a", "user_b", "mutual_count", "mutual")
     )
 
@@ -321,8 +321,7 @@ def top_pairs_with_details(spark: SparkSession, tables_dir: str, k: int = 10) ->
     chosen, near = _pairs_of(top, inputs.shared_edges())
     named = details.details_for_pairs(chosen, near, inputs.name_city())
     return (
-        F.broadcast(top)
-        .join(named, ["user_a", "user_b"])
+        top.join(named, ["user_a", "user_b"])
         .select("position", "user_a", "user_b", "mutual_count", "details")
     )
 
@@ -368,6 +367,11 @@ def lookup_pair_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     return details.details_for_pairs(pairs, edges, inputs.name_city())
 
 
+def pair_lookup_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each pair was asked about, and when first and last."""
+    return lookups.request_history(Inputs(spark, tables_dir).pair_lookups())
+
+
 # -- text layouts ----------------------------------------------------------
 
 

@@ -49,6 +49,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or configured
 
 
+# Folders that this process has written and not yet removed.
+_written: list[str] = []
+
+
+def release(spark: SparkSession) -> None:
+    """Remove the intermediate tables that this process wrote.
+
+    Call it once the results that read them are saved; results that are not
+    saved yet can't be read afterwards.
+    """
+    jvm = spark.sparkContext._jvm
+    while _written:
+        path = jvm.org.apache.hadoop.fs.Path(_written.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as a Parquet table in the session's checkpoint
     folder and return a DataFrame that reads it back.
@@ -58,9 +74,11 @@ def materialize(df: DataFrame) -> DataFrame:
     lineage is cut, so a lost executor costs a re-read of the written files
     rather than a re-parse of the raw export.  One write job, columnar and
     compressed; the read back gets column pruning and filter pushdown.
-    Each call writes a new folder, so concurrent queries never share one.
+    Each call writes a new folder, so concurrent queries never share one;
+    :func:`release` removes them.
     """
     spark = df.sparkSession
     folder = os.path.join(checkpoint_dir(spark), f"amity-{uuid.uuid4().hex}")
+    _written.append(folder)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)

@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
+
+from amity.operators.ranking import with_positions
 
 LINES_SCHEMA = T.StructType(
     [
@@ -41,24 +42,9 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it yields fewer splits than that.
-
-    A small export stored in a few Parquet row groups is read by as many
-    tasks, which leaves most cores idle through the parse and the map side
-    of the first aggregation.  Such a scan is redistributed round-robin to
-    the session's default parallelism; a large export already yields at
-    least that many splits and is left as read, with no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a ``(line_no, line)`` Parquet table with its declared schema."""
-    return spread(spark.read.schema(LINES_SCHEMA).parquet(path))
+    return spark.read.schema(LINES_SCHEMA).parquet(path)
 
 
 def read_friend_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,33 +65,15 @@ def read_pair_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_text_export(spark: SparkSession, path: str) -> DataFrame:
     """Read a plain-text export into ``(line_no, line)``.
 
-    ``line_no`` is unique and ascends in file order (files by path, then byte
-    position), with gaps: it is the file's offset among all files, plus the
-    start of the split the line was read from, plus the line's index inside
-    that split.  Every line takes at least one byte, so numbers never collide
-    across splits.  Only per-file and per-split summaries (a few rows per
-    128 MB) are aggregated and broadcast; the lines themselves never move.
+    Lines are numbered from 1 in file order, blank ones included: files by
+    path, then by place in the file.  The lines are sorted by place and counted
+    per partition, so no task sees more than its share.
     """
-    raw = spark.read.format("text").load(path)
-    scanned = raw.select(
+    placed = spark.read.format("text").load(path).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_size").alias("_size"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_seq"),
     )
-    files = scanned.groupBy("_file").agg(F.max("_size").alias("_size"))
-    file_offsets = files.select(
-        "_file",
-        (F.sum("_size").over(Window.orderBy("_file")) - F.col("_size")).alias("_file_offset"),
-    )
-    split_starts = scanned.groupBy("_file", "_block", "_pid").agg(F.min("_seq").alias("_first_seq"))
-    return (
-        scanned.join(F.broadcast(file_offsets), "_file")
-        .join(F.broadcast(split_starts), ["_file", "_block", "_pid"])
-        .select(
-            (F.col("_file_offset") + F.col("_block") + F.col("_seq") - F.col("_first_seq")).alias("line_no"),
-            "line",
-        )
-    )
+    numbered = with_positions(placed, [F.col("_file"), F.col("_block"), F.col("_seq")])
+    return numbered.select(F.col("position").alias("line_no"), "line")

@@ -117,37 +117,10 @@ def test_lookups_use_the_full_result(spark, build_tables):
     assert got == {(1, 2): [3], (4, 4): [], (1, 5): []}
 
 
-@pytest.mark.parametrize("list_limit", [0, 3, 8])
-def test_long_lists_take_the_pivot_plan_with_the_same_answer(spark, build_tables, list_limit):
-    from amity.operators import adjacency, graph, mutual
-    from amity.sources import tables
-
-    lines = _random_graph(7, users=30)
-    folder = build_tables(lines)
-    _, _, expected = _brute_force(lines)
-    edges = adjacency.friend_edges(adjacency.parse_friend_lines(tables.read_friend_lines(spark, folder)))
-    pairs = graph.friend_pairs(edges)
-    got = {(r.user_a, r.user_b): list(r.mutual) for r in mutual.mutual_lists(pairs, edges, list_limit).collect()}
-    assert got == expected
-    counts = {(r.user_a, r.user_b): r.mutual_count for r in mutual.mutual_friend_counts(pairs, edges, list_limit).collect()}
-    assert counts == {k: len(v) for k, v in expected.items()}
-    returned = pairs.where("reciprocal").select("user_a", "user_b")
-    rows = sorted(tuple(r) for r in mutual.shared_friends(returned, edges, list_limit).collect())
-    assert rows == sorted((a, b, f) for (a, b), fs in expected.items() for f in fs)
-
-
-@pytest.mark.parametrize("list_limit", [0, 2])
-def test_triangles_with_long_forward_lists(spark, build_tables, list_limit):
-    from amity.operators import adjacency, graph, mutual
-    from amity.sources import tables
-
-    lines = _random_graph(8, users=25)
-    folder = build_tables(lines)
-    _, pairs, _ = _brute_force(lines)
-    returned = {k for k, r in pairs.items() if r}
-    nodes = sorted({x for k in returned for x in k})
-    expected = sum(
-        1 for a, b, c in combinations(nodes, 3) if (a, b) in returned and (a, c) in returned and (b, c) in returned
-    )
-    edges = adjacency.friend_edges(adjacency.parse_friend_lines(tables.read_friend_lines(spark, folder)))
-    assert mutual.triangle_count(graph.friend_pairs(edges), list_limit).first().triangles == expected
+def test_hubs_with_thousands_of_friends(spark, build_tables):
+    first, second = range(10, 4000), range(2000, 6000)
+    lines = [(1, "1\t2," + ",".join(map(str, first))), (2, "2\t1," + ",".join(map(str, second))), (3, "10\t1"), (4, "3000\t1,2")]
+    got = {(r.user_a, r.user_b): list(r.mutual) for r in q.mutual_friends(spark, build_tables(lines)).collect()}
+    assert got[(1, 2)] == list(range(2000, 4000))
+    assert got[(1, 10)] == [] and got[(1, 3000)] == [2] and got[(2, 3000)] == [1]
+    assert len(got) == 1 + len(first) + len(second)

@@ -1,24 +1,29 @@
-"""Readers: small scans are spread over the cores, large ones are left alone."""
+"""Readers and intermediate tables."""
 
 from __future__ import annotations
 
 import os
 
+from amity import queries as q
+from amity import session
 from amity.sources import tables
 
 
-def test_small_scan_is_spread_and_large_scan_is_kept(spark):
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.range(10).coalesce(1)
-    assert tables.spread(small).rdd.getNumPartitions() == cores
-    large = spark.range(1000).repartition(cores + 3)
-    assert tables.spread(large) is large
-    assert sorted(r.id for r in tables.spread(small).collect()) == list(range(10))
+def test_text_export_numbers_every_line_in_file_order(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("1\t2\n\n2\t1\r\n", newline="")
+    (tmp_path / "b.txt").write_text("3\n", newline="")
+    rows = [tuple(r) for r in tables.read_text_export(spark, str(tmp_path)).orderBy("line_no").collect()]
+    assert rows == [(1, "1\t2"), (2, ""), (3, "2\t1"), (4, "3")]
 
 
-def test_line_tables_keep_every_line(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.001")
-    lines = tables.read_friend_lines(spark, folder)
-    raw = spark.read.parquet(tables.table_path(folder, tables.FRIEND_LINES))
-    assert lines.count() == raw.count()
-    assert lines.select("line_no").distinct().count() == raw.count()
+def test_a_line_of_any_length_is_read(spark, build_tables):
+    line = "1\t" + ",".join(map(str, range(300_000)))
+    assert q.parse_friend_lines(spark, build_tables([(1, line)])).selectExpr("size(friends)").first()[0] == 300_000
+
+
+def test_release_removes_what_was_materialized(spark):
+    df = session.materialize(spark.range(3))
+    folder = os.path.dirname(df.inputFiles()[0].removeprefix("file:"))
+    assert df.count() == 3 and os.path.isdir(folder.replace("///", "/"))
+    session.release(spark)
+    assert not os.path.exists(folder.replace("///", "/"))
