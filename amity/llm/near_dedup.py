@@ -35,6 +35,11 @@ GROUP_TEXTS = 256
 # lists are joined by shuffling both.
 BROADCAST_ROWS = 1_000_000
 
+# Texts also have a sketch of one bit per signature value.  Two texts at the
+# threshold differ in 32 of 256 bits, give or take 5.3; four such deviations
+# more are allowed before a pair is ruled out.
+SKETCH_BITS, MOST_DIFFERENT = 256, 53
+
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _PIECE = 2048
 
@@ -74,8 +79,8 @@ def shingles(text: bytes | None, hashes: _WordHashes) -> np.ndarray:
     return np.unique(_mixed(whole))
 
 
-def _band_keys(found: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """One key per band of the min-max signature of a set of hashes."""
+def _band_keys(found: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One key per band of the min-max signature of a set of hashes, and its sketch."""
     least, most = np.full(len(factors), ~np.uint64(0)), np.zeros(len(factors), np.uint64)
     for start in range(0, len(found), _PIECE):
         permuted = factors[:, None] * found[None, start : start + _PIECE]
@@ -85,7 +90,8 @@ def _band_keys(found: np.ndarray, factors: np.ndarray) -> np.ndarray:
     keys = np.arange(BANDS, dtype=np.uint64)
     for row in rows.T:
         keys = _mixed(keys * _PRIME + row)
-    return keys.view(np.int64)
+    bits = _mixed(rows.ravel()[:SKETCH_BITS]).astype(np.uint8) & 1
+    return keys.view(np.int64), np.packbits(bits).view(np.int64)
 
 
 def _signatures(documents: DataFrame) -> DataFrame:
@@ -97,18 +103,21 @@ def _signatures(documents: DataFrame) -> DataFrame:
         hashes = _WordHashes()
         factors = np.random.default_rng(11).integers(0, 1 << 63, BANDS * ROWS // 2, np.uint64) * np.uint64(2) + np.uint64(1)
         for batch in batches:
-            sizes, prints, bands = [], [], []
+            sizes, prints, bands, sketches = [], [], [], []
             for text in batch.column(1).cast(pa.binary()):
                 found = shingles(text.as_py(), hashes)
                 sizes.append(len(found))
                 prints.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-                bands.append(_band_keys(found, factors) if len(found) else np.empty(0, np.int64))
+                keys, sketch = _band_keys(found, factors) if len(found) else (np.empty(0, np.int64), None)
+                bands.append(keys)
+                sketches.append(sketch)
             ends = np.cumsum([0, *map(len, bands)]).astype(np.int32)
             keys = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*bands, np.empty(0, np.int64)])))
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), keys]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "print", "bands"])
+            columns.append(pa.array(sketches, pa.list_(pa.int64())))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "print", "bands", "sketch"])
 
-    schema = "doc_id bigint, n_shingles bigint, print binary, bands array<bigint>"
+    schema = "doc_id bigint, n_shingles bigint, print binary, bands array<bigint>, sketch array<bigint>"
     return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sign, schema)
 
 
@@ -159,6 +168,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     # Equal sets are one text from here on, under its smallest id.
     texts = materialize(known.groupBy("print").agg(F.min("doc_id").alias("text_id"), F.count(F.lit(1)).alias("copies")))
     first = signed.join(texts, (signed["doc_id"] == texts["text_id"]) & (signed["print"] == texts["print"]), "left_semi")
+    sketches = materialize(first.select(F.col("doc_id").alias("node"), "sketch"))
     rows = first.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("node"))
     leaders = rows.groupBy("bucket").agg(F.min("node").alias("other"), F.max("node").alias("_last")).where("other != _last")
     buckets = materialize(rows.join(materialize(leaders.drop("_last")), "bucket"))
@@ -169,7 +179,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     likeliest = shared.groupBy("node").agg(F.max_by("other", F.struct("n", -F.col("other"))).alias("other"))
     found = materialize(components(_confirmed(documents, likeliest)))
     found = _joined(documents, found, _apart(shared.select("node", "other"), found))
-    found = _joined(documents, found, _pairs_left(buckets, found))
+    found = _joined(documents, found, _pairs_left(buckets, found, sketches))
 
     # Copies under another id follow the text that stands for them.
     group = texts.join(found, texts["text_id"] == found["node"], "left").select(
@@ -206,20 +216,28 @@ def _apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
     return named.where("node_in != other_in").select("node", "other")
 
 
-def _pairs_left(buckets: DataFrame, found: DataFrame) -> DataFrame:
+def _pairs_left(buckets: DataFrame, found: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs of texts that share a bucket but no component yet.
 
     Only buckets with several components matter, and in those only the texts
-    outside the largest component look for partners.
+    outside the largest component look for partners, among those whose sketch
+    is near theirs.
     """
     named = materialize(_named(buckets.select("bucket", "node"), found, "node"))
     sizes = named.groupBy("bucket", "node_in").agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.groupBy("bucket").agg(
         F.max_by("node_in", F.struct("n", "node_in")).alias("largest"), F.count(F.lit(1)).alias("several")
     )
-    mixed = named.join(materialize(largest.where("several > 1")), "bucket")
-    outside = mixed.where("node_in != largest").select("bucket", F.col("node").alias("other"), F.col("node_in").alias("other_in"))
-    pairs = mixed.join(outside, "bucket").where("node_in != other_in")
+    mixed = materialize(named.join(materialize(largest.where("several > 1")), "bucket").join(sketches, "node"))
+    outside = mixed.where("node_in != largest").select(
+        "bucket", F.col("node").alias("other"), F.col("node_in").alias("other_in"), F.col("sketch").alias("other_sketch")
+    )
+    different = sum(
+        (F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("other_sketch", F.lit(i)))) for i in range(SKETCH_BITS // 64)),
+        F.lit(0),
+    )
+    near = (F.col("node_in") != F.col("other_in")) & (different <= MOST_DIFFERENT)
+    pairs = mixed.join(outside, "bucket").where(near)
     return pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
 
 
