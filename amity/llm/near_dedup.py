@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amity.llm.components import components
@@ -35,10 +35,10 @@ GROUP_TEXTS = 256
 # lists are joined by shuffling both.
 BROADCAST_ROWS = 1_000_000
 
-# Texts also have a sketch of one bit per signature value.  Two texts at the
-# threshold differ in 32 of 256 bits, give or take 5.3; four such deviations
+# Texts also have a sketch of four bits per signature value.  Two texts at the
+# threshold differ in 68 of 288 values, give or take 7.2; four such deviations
 # more are allowed before a pair is ruled out.
-SKETCH_BITS, MOST_DIFFERENT = 256, 53
+SKETCH_LONGS, MOST_DIFFERENT = BANDS * ROWS // 16, 96
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _PIECE = 2048
@@ -90,8 +90,8 @@ def _band_keys(found: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.n
     keys = np.arange(BANDS, dtype=np.uint64)
     for row in rows.T:
         keys = _mixed(keys * _PRIME + row)
-    bits = _mixed(rows.ravel()[:SKETCH_BITS]).astype(np.uint8) & 1
-    return keys.view(np.int64), np.packbits(bits).view(np.int64)
+    quarters = _mixed(rows.ravel()).astype(np.uint8) & 15
+    return keys.view(np.int64), (quarters[::2] << 4 | quarters[1::2]).view(np.int64)
 
 
 def _signatures(documents: DataFrame) -> DataFrame:
@@ -210,6 +210,18 @@ def _named(rows: DataFrame, found: DataFrame, column: str) -> DataFrame:
     return joined.withColumn(f"{column}_in", F.coalesce("_found", column)).drop("_node", "_found")
 
 
+def _differing(sketch: str, other: str) -> Column:
+    """In how many of their four-bit values two sketches differ."""
+
+    def differing(i: int) -> Column:
+        bits = F.get(sketch, F.lit(i)).bitwiseXOR(F.get(other, F.lit(i)))
+        bits = bits.bitwiseOR(F.shiftright(bits, 2))
+        bits = bits.bitwiseOR(F.shiftright(bits, 1))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+
+    return sum(map(differing, range(SKETCH_LONGS)), F.lit(0))
+
+
 def _apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
     """The pairs whose texts are in different components."""
     named = _named(_named(pairs, found, "node"), found, "other")
@@ -232,11 +244,7 @@ def _pairs_left(buckets: DataFrame, found: DataFrame, sketches: DataFrame) -> Da
     outside = mixed.where("node_in != largest").select(
         "bucket", F.col("node").alias("other"), F.col("node_in").alias("other_in"), F.col("sketch").alias("other_sketch")
     )
-    different = sum(
-        (F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("other_sketch", F.lit(i)))) for i in range(SKETCH_BITS // 64)),
-        F.lit(0),
-    )
-    near = (F.col("node_in") != F.col("other_in")) & (different <= MOST_DIFFERENT)
+    near = (F.col("node_in") != F.col("other_in")) & (_differing("sketch", "other_sketch") <= MOST_DIFFERENT)
     pairs = mixed.join(outside, "bucket").where(near)
     return pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
 
