@@ -29,7 +29,7 @@ _CHUNK = re.compile(r"[^ \t\n\r]+")
 # Marks a word's end inside the automaton; byte-level text has no line feeds.
 _END = "\n"
 # Encoded chunks kept per Python worker, and the longest chunk kept.
-_CACHED_CHUNKS = 300_000
+_CACHED_CHUNKS = 100_000
 _CACHED_LENGTH = 100
 # Documents encoded at a time, which bounds a worker's memory.
 _SLICE_ROWS = 256
@@ -201,37 +201,47 @@ def n_tokens(ids: Column) -> Column:
     return (F.octet_length(ids) / 4).cast("bigint")
 
 
-def _with_column(rows: DataFrame, source: str, name: str, kind: BinaryType | StringType, path: str | None, convert) -> DataFrame:
-    """``rows`` with ``name``, what ``convert(vocabulary, value)`` makes of ``source``.
+def _with_columns(rows: DataFrame, source: str, made: dict[str, BinaryType | StringType], path: str | None, convert) -> DataFrame:
+    """``rows`` with the columns ``made``, which ``convert(vocabulary, value)`` lists for ``source``.
 
     The vocabulary file is read once on the driver and sent to the executors
     (a few MB, whatever the data's size).
     """
     vocabulary = rows.sparkSession.sparkContext.broadcast(tokenizer_text(path))
-    rows = rows.drop(name) if name != source else rows
-    at, made = rows.columns.index(source), pa.binary() if isinstance(kind, BinaryType) else pa.string()
+    rows = rows.drop(*[name for name in made if name != source])
+    at, kinds = rows.columns.index(source), [pa.binary() if isinstance(k, BinaryType) else pa.string() for k in made.values()]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _loaded(vocabulary.value)
         for batch in batches:
             for start in range(0, batch.num_rows, _SLICE_ROWS):
                 part = batch.slice(start, _SLICE_ROWS)
-                values = pa.array([convert(bpe, x.as_py()) for x in part.column(at)], made)
-                yield pa.RecordBatch.from_arrays([*part.columns, values], [*part.schema.names, name])
+                values = zip(*[convert(bpe, x.as_py()) for x in part.column(at)])
+                columns = [pa.array(column, kind) for column, kind in zip(values, kinds)]
+                yield pa.RecordBatch.from_arrays([*part.columns, *columns], [*part.schema.names, *made])
 
-    return rows.mapInArrow(add, StructType([*rows.schema.fields, StructField(name, kind)]))
+    return rows.mapInArrow(add, StructType([*rows.schema.fields, *[StructField(n, k) for n, k in made.items()]]))
 
 
-def encode_documents(documents: DataFrame, path: str | None = None, text: str = "text") -> DataFrame:
+def encode_documents(documents: DataFrame, path: str | None = None, text: str = "text", decoded: bool = False) -> DataFrame:
     """``documents`` with ``token_ids`` and ``n_tokens``.
 
     ``token_ids`` is binary: the ids as little-endian unsigned 32-bit integers.
     Null and empty texts have none.  Input columns of these names are replaced.
+    With ``decoded`` the ids are decoded in the same pass, as by
+    :func:`decode_documents`, so the executors hold one vocabulary, not two.
     """
-    encoded = _with_column(documents, text, "token_ids", BinaryType(), path, WordBpe.encode)
-    return encoded.withColumn("n_tokens", n_tokens(F.col("token_ids")))
+    made = {"token_ids": BinaryType()}
+    if decoded:
+        made["decoded"] = StringType()
+
+    def convert(bpe: WordBpe, value: str | None) -> tuple:
+        ids = bpe.encode(value)
+        return (ids, bpe.decode(ids)) if decoded else (ids,)
+
+    return _with_columns(documents, text, made, path, convert).withColumn("n_tokens", n_tokens(F.col("token_ids")))
 
 
 def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:
     """``encoded`` with ``decoded``, the text that its ``token_ids`` stand for; empty for null."""
-    return _with_column(encoded, "token_ids", "decoded", StringType(), path, WordBpe.decode)
+    return _with_columns(encoded, "token_ids", {"decoded": StringType()}, path, lambda bpe, ids: (bpe.decode(ids),))

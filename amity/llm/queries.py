@@ -35,7 +35,7 @@ def _sha256(text: Column) -> Column:
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the decoded text."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    decoded = bpe.decode_documents(bpe.encode_documents(documents).drop("text"))
+    decoded = bpe.encode_documents(documents, decoded=True)
     return decoded.select(
         "doc_id",
         "n_tokens",

@@ -36,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add each document's token ids, and the text that they decode to."""
-    return bpe.decode_documents(bpe.encode_documents(docs))
+    return bpe.encode_documents(docs, decoded=True)
 
 
 STAGES = [

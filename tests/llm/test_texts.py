@@ -38,6 +38,8 @@ def test_tokens_equal_the_tokenizers_library(spark):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(row.token_ids, "<u4").tolist() == ids and row.n_tokens == len(ids)
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
+    at_once = bpe.encode_documents(documents(spark, texts), path, decoded=True).orderBy("doc_id").collect()
+    assert [(r.token_ids, r.decoded) for r in at_once] == [(r.token_ids, r.decoded) for r in rows]
 
 
 def test_secrets_equal_a_scan_without_the_index(spark):
