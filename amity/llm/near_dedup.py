@@ -168,7 +168,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     # Equal sets are one text from here on, under its smallest id.
     texts = materialize(known.groupBy("print").agg(F.min("doc_id").alias("text_id"), F.count(F.lit(1)).alias("copies")))
     first = signed.join(texts, (signed["doc_id"] == texts["text_id"]) & (signed["print"] == texts["print"]), "left_semi")
-    sketches = materialize(first.select(F.col("doc_id").alias("node"), "sketch"))
+    sketches = materialize(first.select(F.col("doc_id").alias("node"), "n_shingles", "sketch").distinct())
     rows = first.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("node"))
     leaders = rows.groupBy("bucket").agg(F.min("node").alias("other"), F.max("node").alias("_last")).where("other != _last")
     buckets = materialize(rows.join(materialize(leaders.drop("_last")), "bucket"))
@@ -232,20 +232,25 @@ def _pairs_left(buckets: DataFrame, found: DataFrame, sketches: DataFrame) -> Da
     """Pairs of texts that share a bucket but no component yet.
 
     Only buckets with several components matter, and in those only the texts
-    outside the largest component look for partners, among those whose sketch
-    is near theirs.
+    outside the largest component look for partners, among those whose size and
+    sketch are near theirs.  A pair comes from the first bucket that it shares.
     """
     named = materialize(_named(buckets.select("bucket", "node"), found, "node"))
     sizes = named.groupBy("bucket", "node_in").agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.groupBy("bucket").agg(
         F.max_by("node_in", F.struct("n", "node_in")).alias("largest"), F.count(F.lit(1)).alias("several")
     )
-    mixed = materialize(named.join(materialize(largest.where("several > 1")), "bucket").join(sketches, "node"))
-    outside = mixed.where("node_in != largest").select(
-        "bucket", F.col("node").alias("other"), F.col("node_in").alias("other_in"), F.col("sketch").alias("other_sketch")
-    )
-    near = (F.col("node_in") != F.col("other_in")) & (_differing("sketch", "other_sketch") <= MOST_DIFFERENT)
-    pairs = mixed.join(outside, "bucket").where(near)
+    mixed = materialize(named.join(materialize(largest.where("several > 1")), "bucket"))
+    # At most one bucket per band.
+    own = materialize(mixed.groupBy("node").agg(F.collect_set("bucket").alias("shared")).join(sketches, "node"))
+    mixed = mixed.select("bucket", "node", "node_in", "largest").join(own, "node")
+    names = {"node": "other", "node_in": "other_in", "n_shingles": "other_shingles", "shared": "other_shared", "sketch": "other_sketch"}
+    outside = mixed.where("node_in != largest").select("bucket", *[F.col(c).alias(n) for c, n in names.items()])
+    once = (F.col("node_in") == F.col("largest")) | (F.col("node") > F.col("other"))
+    sizes_fit = 100 * F.least("n_shingles", "other_shingles") >= SIMILARITY * F.greatest("n_shingles", "other_shingles")
+    near = (F.col("node_in") != F.col("other_in")) & once & sizes_fit & (_differing("sketch", "other_sketch") <= MOST_DIFFERENT)
+    first = F.col("bucket") == F.array_min(F.array_intersect("shared", "other_shared"))
+    pairs = mixed.join(outside, "bucket").where(near & first)
     return pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
 
 
