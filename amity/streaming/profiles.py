@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from amity.operators.profiles import parse_profile_lines, rejected_profile_lines
 from amity.plans.profile_table import ProfileTable
+from amity.sources.tables import LINES_SCHEMA
 
 
 class ProfileStream:
@@ -53,4 +54,4 @@ class ProfileStream:
         return self.table.read()
 
     def rejected(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine).select("line_no", "line")
+        return self.spark.read.schema(LINES_SCHEMA).parquet(self.quarantine)

@@ -88,6 +88,17 @@ def test_mutual_friends_stream_matches_batch_across_a_restart(spark, build_table
     assert _rows(job.current()) == _rows(q.mutual_friends(spark, folder))
 
 
+def test_repeated_lines_recompute_no_pair(spark, tmp_path):
+    lines = spark.createDataFrame([(1, "1\t2,3"), (2, "2\t1,3"), (3, "3\t1,2")], tables.LINES_SCHEMA)
+    job = MutualFriendsStream(spark, str(tmp_path))
+    job.create()
+    job.process(lines, 0)
+    job.process(lines, 1)
+    assert spark.read.parquet(job.mutual_path).where("batch_id = 1").isEmpty()
+    assert _rows(job.current()) == [(1, 2, 1, [3]), (1, 3, 1, [2]), (2, 3, 1, [1])]
+    assert job.rejected().collect() == []
+
+
 def test_profile_stream_matches_batch_across_a_restart(spark, build_tables, tmp_path):
     folder = build_tables(profile=PROFILE_LINES)
     lines = tables.read_profile_lines(spark, folder)
