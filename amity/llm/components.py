@@ -8,45 +8,52 @@ from pyspark.sql import functions as F
 from amity.session import materialize
 
 
-def _smallest_reachable(links: DataFrame) -> DataFrame:
-    """``node, least``: the smallest of a node and its neighbours."""
-    return links.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
+def with_component(rows: DataFrame, found: DataFrame, column: str, name: str) -> DataFrame:
+    """``rows`` with ``name``: the component of ``column``, or the node itself where it has none in ``found``."""
+    names = found.select(F.col("node").alias("_node"), F.col("component").alias("_component"))
+    joined = rows.join(names, F.col(column) == F.col("_node"), "left")
+    return joined.withColumn(name, F.coalesce("_component", column)).drop("_node", "_component")
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
+def _between(links: DataFrame, found: DataFrame) -> DataFrame:
+    """The links between different components of ``found``, as links of these."""
+    return with_component(with_component(links, found, "node", "node"), found, "other", "other")
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node has one link to a smaller one, which has none itself."""
-    ends = edges.select(F.explode(F.array(F.struct(F.col("node").alias("id"), F.lit(1).alias("up")), F.struct(F.col("other").alias("id"), F.lit(0).alias("up")))).alias("end"))
-    ups = ends.groupBy("end.id").agg(F.sum("end.up").alias("ups"), F.count(F.lit(1)).alias("ends"))
-    return ups.where("ups > 1 or (ups = 1 and ends > 1)").isEmpty()
+def _trees(edges: DataFrame) -> DataFrame:
+    """``node, component``: every node under the root that its smallest neighbours lead to.
 
+    Each pass replaces a node's parent by that one's parent, which halves the depth.
+    """
+    trees = materialize(edges.groupBy("node").agg(F.min("other").alias("component")))
+    while True:
+        parents = trees.select(F.col("node").alias("_node"))
+        if trees.join(parents, F.col("component") == F.col("_node"), "left_semi").isEmpty():
+            return trees
+        trees = materialize(with_component(trees, trees, "component", "component"))
+
+
+def components(links: DataFrame, found: DataFrame | None = None) -> DataFrame:
+    """``node, component`` for every linked node but the smallest of its component, which names it.
 
-def components(links: DataFrame) -> DataFrame:
-    """``node, component`` for every linked node; the component is its smallest node.
+    ``links`` has ``node, other``, in either direction, repeated or not.
+    ``found`` is what an earlier call returned; the result has its components,
+    joined where ``links`` lead from one to another.
 
-    ``links`` has ``node, other``, in either direction, repeated or not.  Every
-    pass hangs each node's larger neighbours, then its smaller ones, under the
-    smallest: the number of links never grows, a hub costs one partial minimum
-    per task, and the links end up as stars after a few passes.
+    Every pass hangs nodes under their smallest neighbour and goes on with the
+    links between the trees that result.  Links only get fewer, and a hub costs
+    one partial minimum per task.
     """
-    edges = materialize(
-        links.where("node != other").select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
-    )
-    while not _are_stars(edges):
-        sides = _both_ways(edges)
-        least = materialize(_smallest_reachable(sides))
-        larger = (
-            sides.where("other > node").join(least, "node").select(F.col("other").alias("node"), F.col("least").alias("other"))
-        )
-        # Links from a node to smaller ones: hang those, and the node, under the smallest.
-        down = materialize(larger.where("node != other").distinct())
-        least = materialize(down.groupBy("node").agg(F.min("other").alias("least")))
-        smaller = down.join(least, "node").select(F.col("other").alias("node"), F.col("least").alias("other"))
-        edges = materialize(
-            smaller.where("node != other").unionByName(least.withColumnRenamed("least", "other")).distinct()
-        )
-    roots = edges.select(F.col("other").alias("node"), F.col("other").alias("component")).distinct()
-    return edges.withColumnRenamed("other", "component").unionByName(roots)
+    if found is not None:
+        links = _between(links, found)
+    while True:
+        ends = [F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")]
+        edges = materialize(links.where("node != other").select(*ends).distinct())
+        if edges.isEmpty():
+            return edges.withColumnRenamed("other", "component") if found is None else found
+        trees = _trees(edges)
+        if found is None:
+            found = trees
+        else:
+            found = materialize(with_component(found, trees, "component", "component").unionByName(trees))
+        links = _between(edges, trees)

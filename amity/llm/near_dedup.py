@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from amity.llm.components import components
+from amity.llm.components import components, with_component
 from amity.session import materialize
 
 SHINGLE_WORDS = 5
@@ -177,7 +177,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     shared = buckets.where("node != other").groupBy("node", "other").agg(F.count(F.lit(1)).alias("n"))
     shared = materialize(shared)
     likeliest = shared.groupBy("node").agg(F.max_by("other", F.struct("n", -F.col("other"))).alias("other"))
-    found = materialize(components(_confirmed(documents, likeliest)))
+    found = components(_confirmed(documents, likeliest))
     found = _joined(documents, found, _apart(shared.select("node", "other"), found))
     found = _joined(documents, found, _pairs_left(buckets, found, sketches))
 
@@ -197,17 +197,7 @@ def _joined(documents: DataFrame, found: DataFrame, pairs: DataFrame) -> DataFra
     pairs = materialize(pairs)
     if pairs.isEmpty():
         return found
-    links = materialize(_confirmed(documents, pairs))
-    if links.isEmpty():
-        return found
-    return materialize(components(found.withColumnRenamed("component", "other").unionByName(links)))
-
-
-def _named(rows: DataFrame, found: DataFrame, column: str) -> DataFrame:
-    """``rows`` with the component of ``column``, the text itself where it has no links."""
-    names = found.select(F.col("node").alias("_node"), F.col("component").alias("_found"))
-    joined = rows.join(names, rows[column] == names["_node"], "left")
-    return joined.withColumn(f"{column}_in", F.coalesce("_found", column)).drop("_node", "_found")
+    return components(_confirmed(documents, pairs), found)
 
 
 def _differing(sketch: str, other: str) -> Column:
@@ -224,7 +214,7 @@ def _differing(sketch: str, other: str) -> Column:
 
 def _apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
     """The pairs whose texts are in different components."""
-    named = _named(_named(pairs, found, "node"), found, "other")
+    named = with_component(with_component(pairs, found, "node", "node_in"), found, "other", "other_in")
     return named.where("node_in != other_in").select("node", "other")
 
 
@@ -235,7 +225,7 @@ def _pairs_left(buckets: DataFrame, found: DataFrame, sketches: DataFrame) -> Da
     outside the largest component look for partners, among those whose size and
     sketch are near theirs.  A pair comes from the first bucket that it shares.
     """
-    named = materialize(_named(buckets.select("bucket", "node"), found, "node"))
+    named = materialize(with_component(buckets.select("bucket", "node"), found, "node", "node_in"))
     sizes = named.groupBy("bucket", "node_in").agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.groupBy("bucket").agg(
         F.max_by("node_in", F.struct("n", "node_in")).alias("largest"), F.count(F.lit(1)).alias("several")
