@@ -39,6 +39,11 @@ BROADCAST_ROWS = 1_000_000
 # threshold differ in 68 of 288 values, give or take 7.2; four such deviations
 # more are allowed before a pair is ruled out.
 SKETCH_LONGS, MOST_DIFFERENT = BANDS * ROWS // 16, 96
+# And 2 ** 10 parities: whether an odd number of the text's shingles fall into
+# each part of the hash range.  Two texts have at least as many shingles apart
+# as parities, so this rules out no pair that is similar enough.
+PARITY_BITS = 10
+PARITY_LONGS = (1 << PARITY_BITS) // 64
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _PIECE = 2048
@@ -94,8 +99,15 @@ def _band_keys(found: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.n
     return keys.view(np.int64), (quarters[::2] << 4 | quarters[1::2]).view(np.int64)
 
 
+def _parities(found: np.ndarray) -> np.ndarray:
+    """Whether each part of the hash range holds an odd number of ``found``, as packed bits."""
+    parts = (found >> np.uint64(64 - PARITY_BITS)).astype(np.int64)
+    odd = np.bincount(parts, minlength=1 << PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _signatures(documents: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, print, bands``: ``print`` is equal for equal sets only."""
+    """``doc_id, n_shingles, print, bands, sketch, parities``: ``print`` is equal for equal sets only."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
@@ -103,7 +115,7 @@ def _signatures(documents: DataFrame) -> DataFrame:
         hashes = _WordHashes()
         factors = np.random.default_rng(11).integers(0, 1 << 63, BANDS * ROWS // 2, np.uint64) * np.uint64(2) + np.uint64(1)
         for batch in batches:
-            sizes, prints, bands, sketches = [], [], [], []
+            sizes, prints, bands, sketches, parities = [], [], [], [], []
             for text in batch.column(1).cast(pa.binary()):
                 found = shingles(text.as_py(), hashes)
                 sizes.append(len(found))
@@ -111,13 +123,16 @@ def _signatures(documents: DataFrame) -> DataFrame:
                 keys, sketch = _band_keys(found, factors) if len(found) else (np.empty(0, np.int64), None)
                 bands.append(keys)
                 sketches.append(sketch)
+                parities.append(_parities(found) if len(found) else None)
             ends = np.cumsum([0, *map(len, bands)]).astype(np.int32)
             keys = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*bands, np.empty(0, np.int64)])))
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), keys]
-            columns.append(pa.array(sketches, pa.list_(pa.int64())))
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "print", "bands", "sketch"])
+            columns += [pa.array(x, pa.list_(pa.int64())) for x in (sketches, parities)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "print", "bands", "sketch", "parities"])
 
-    schema = "doc_id bigint, n_shingles bigint, print binary, bands array<bigint>, sketch array<bigint>"
+    schema = (
+        "doc_id bigint, n_shingles bigint, print binary, bands array<bigint>, sketch array<bigint>, parities array<bigint>"
+    )
     return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sign, schema)
 
 
@@ -168,7 +183,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     # Equal sets are one text from here on, under its smallest id.
     texts = materialize(known.groupBy("print").agg(F.min("doc_id").alias("text_id"), F.count(F.lit(1)).alias("copies")))
     first = signed.join(texts, (signed["doc_id"] == texts["text_id"]) & (signed["print"] == texts["print"]), "left_semi")
-    sketches = materialize(first.select(F.col("doc_id").alias("node"), "n_shingles", "sketch").distinct())
+    sketches = materialize(first.select(F.col("doc_id").alias("node"), "n_shingles", "sketch", "parities").distinct())
     rows = first.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("node"))
     leaders = rows.groupBy("bucket").agg(F.min("node").alias("other"), F.max("node").alias("_last")).where("other != _last")
     buckets = materialize(rows.join(materialize(leaders.drop("_last")), "bucket"))
@@ -212,6 +227,14 @@ def _differing(sketch: str, other: str) -> Column:
     return sum(map(differing, range(SKETCH_LONGS)), F.lit(0))
 
 
+def _parities_fit() -> Column:
+    """Whether two sets of these sizes and parities can be similar enough."""
+    apart = sum(
+        (F.bit_count(F.get("parities", F.lit(i)).bitwiseXOR(F.get("other_parities", F.lit(i)))) for i in range(PARITY_LONGS)), F.lit(0)
+    )
+    return (100 + SIMILARITY) * apart <= (100 - SIMILARITY) * (F.col("n_shingles") + F.col("other_shingles"))
+
+
 def _apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
     """The pairs whose texts are in different components."""
     named = with_component(with_component(pairs, found, "node", "node_in"), found, "other", "other_in")
@@ -235,10 +258,12 @@ def _pairs_left(buckets: DataFrame, found: DataFrame, sketches: DataFrame) -> Da
     own = materialize(mixed.groupBy("node").agg(F.collect_set("bucket").alias("shared")).join(sketches, "node"))
     mixed = mixed.select("bucket", "node", "node_in", "largest").join(own, "node")
     names = {"node": "other", "node_in": "other_in", "n_shingles": "other_shingles", "shared": "other_shared", "sketch": "other_sketch"}
+    names["parities"] = "other_parities"
     outside = mixed.where("node_in != largest").select("bucket", *[F.col(c).alias(n) for c, n in names.items()])
     once = (F.col("node_in") == F.col("largest")) | (F.col("node") > F.col("other"))
     sizes_fit = 100 * F.least("n_shingles", "other_shingles") >= SIMILARITY * F.greatest("n_shingles", "other_shingles")
-    near = (F.col("node_in") != F.col("other_in")) & once & sizes_fit & (_differing("sketch", "other_sketch") <= MOST_DIFFERENT)
+    near = (F.col("node_in") != F.col("other_in")) & once & sizes_fit & _parities_fit()
+    near = near & (_differing("sketch", "other_sketch") <= MOST_DIFFERENT)
     first = F.col("bucket") == F.array_min(F.array_intersect("shared", "other_shared"))
     pairs = mixed.join(outside, "bucket").where(near & first)
     return pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
