@@ -24,9 +24,9 @@ RULES = (
 )
 # Share of a host's standing that its links pass on.
 DAMPING = 0.85
-# The flow ends when it moves less than this share of the seeds' weight, or
-# after so many passes: what is left is then below DAMPING ** PASSES.
-SETTLED, PASSES = 0.001, 30
+# The flow ends once a pass adds no more than this share to any host's standing.
+# No later pass can then add a larger share to any host either.
+SETTLED = 0.001
 # Distrust a host may have for each unit of trust.
 TOLERANCE = 1.0
 
@@ -47,20 +47,21 @@ def flow(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """``host, standing``: the seeds' weight, spread along ``links`` (``host, to, weight``).
 
     ``seeds`` has ``host, seed``.  Weight that reaches a host without links ends there.
+    A host is reached however far from the seeds it is, as long as its standing
+    is a number above 0 in double precision.
     """
     total = links.groupBy("host").agg(F.sum("weight").alias("_all"))
     shares = materialize(links.join(materialize(total), "host").select("host", "to", (F.col("weight") / F.col("_all")).alias("share")))
-    weight = seeds.agg(F.sum("seed")).first()[0] or 0
-    # What the last pass added flows on in the next one.
-    added = materialize(seeds.select("host", (F.col("seed") * (1 - DAMPING)).alias("standing")))
-    parts = added
-    for _ in range(PASSES):
-        passed = shares.join(added, "host").groupBy(F.col("to").alias("host"))
-        added = materialize(passed.agg((F.sum(F.col("share") * F.col("standing")) * DAMPING).alias("standing")))
-        if (added.agg(F.sum("standing")).first()[0] or 0) <= SETTLED * weight:
-            break
-        parts = materialize(parts.unionByName(added).groupBy("host").agg(F.sum("standing").alias("standing")))
-    return parts
+    own = F.col("seed") * (1 - DAMPING)
+    reached = materialize(seeds.select("host", own.alias("added"), own.alias("standing")))
+    # What the last pass added flows on in the next one.  All that a newly
+    # reached host has was just added, so it keeps the flow going.
+    while not reached.where(F.col("added") > SETTLED * F.col("standing")).isEmpty():
+        passed = shares.join(reached.where("added > 0").select("host", "added"), "host").groupBy(F.col("to").alias("host"))
+        added = passed.agg((F.sum(F.col("share") * F.col("added")) * DAMPING).alias("added"))
+        both = reached.select("host", F.lit(0.0).alias("added"), "standing").unionByName(added.withColumn("standing", F.col("added")))
+        reached = materialize(both.groupBy("host").agg(F.sum("added").alias("added"), F.sum("standing").alias("standing")))
+    return reached.select("host", "standing")
 
 
 def judge_pages(pages: DataFrame, rules: tuple = RULES) -> DataFrame:

@@ -51,3 +51,15 @@ def test_pages_follow_rules_then_their_hosts(spark):
         5: ("good.net", "/1", None, "allow"), 6: ("", "", None, "allow"), 7: ("", "", None, "allow"),
         8: ("b.example.org", "/en/12", "example.org/en/1", "block"),
     }
+
+
+def test_standing_reaches_hosts_beside_larger_ones_and_far_away(spark):
+    link = '<a href="https://{}/">there</a>'
+    # A blocked host with many pages that nobody links to, and a small one at the end of a chain of links.
+    pages = [(i, "http://large.com/de/1", "") for i in range(1000)] + [(1000, "http://spam.com/de/1", "")]
+    chain = ["spam.com", *[f"h{i}.net" for i in range(33)]]
+    pages += [(1001 + i, f"http://{host}/1", link.format(to)) for i, (to, host) in enumerate(zip(chain, chain[1:]))]
+    rows = url_filter.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).where("page_id > 1000").collect()
+    assert len(rows) == 33 and all(r.verdict == "block" for r in rows)
+    standing = {r.host: r.distrust for r in rows}
+    assert all(standing[f"h{i}.net"] == pytest.approx(0.15 * 0.85 ** (i + 1)) for i in range(33))
