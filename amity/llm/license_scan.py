@@ -20,7 +20,9 @@ from amity.llm.text import lower_ascii
 from amity.session import materialize
 
 # Phrases and the license each names.
-PHRASES = {"mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+# Phrases that only name a license: they give a label, but their places don't count.
+NAMES = {"mit license": "mit"}
 # Openings of the standard notices of well-known licenses.
 NOTICES = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
@@ -62,15 +64,16 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     ``n_base`` counts the places of all phrases, ``first_word`` and
     ``last_word`` are the smallest and largest word number at which one begins
     (null without any).  ``base_labels`` come from phrases, ``labels`` from
-    notices too.  ``score`` is 1 with a phrase, else the largest share of a
+    names and notices too.  ``score`` is 1 with a phrase or name, else the largest share of a
     notice that a block holds, or 0.  Null and empty texts have no words;
     repeated rows each get a row.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     vocabulary = sorted({word for _, notice in NOTICES for word in notice.split()})
     known = F.array(*map(F.lit, vocabulary))
-    mentioned = text.rlike("(?i)" + "|".join(_BETWEEN.join(p.split()) for p in PHRASES))
+    mentioned = text.rlike("(?i)" + "|".join(_BETWEEN.join(p.split()) for p in [*PHRASES, *NAMES]))
     blocks = F.transform(F.split(text, "\n", -1), lambda line: F.array_intersect(_license_words(F.lower(line)), known))
+    named = F.array_compact(F.array(*[F.when(F.size(_places(p)) > 0, F.lit(label)) for p, label in NAMES.items()]))
     scanned = (
         documents.select("doc_id", "text")
         .withColumn("n_words", F.size(_license_words(text)).cast("bigint"))
@@ -80,6 +83,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
             F.monotonically_increasing_id().alias("row"),
             *["doc_id", "n_words", "blocks"],
             *[F.coalesce(_places(p), F.array().cast("array<int>")).alias(label) for p, label in PHRASES.items()],
+            named.alias("named"),
         )
     )
     scanned = materialize(scanned)
@@ -96,8 +100,8 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
         F.array_min(places).cast("bigint").alias("first_word"),
         F.array_max(places).cast("bigint").alias("last_word"),
         F.array_join(F.sort_array(base), ",").alias("base_labels"),
-        F.array_join(F.sort_array(F.array_union(base, more)), ",").alias("labels"),
-        F.when(F.size(places) > 0, 1.0).otherwise(F.coalesce("_share", F.lit(0.0))).alias("score"),
+        F.array_join(F.sort_array(F.array_union(F.array_union(base, "named"), more)), ",").alias("labels"),
+        F.when((F.size(places) > 0) | (F.size("named") > 0), 1.0).otherwise(F.coalesce("_share", F.lit(0.0))).alias("score"),
     )
 
 

@@ -110,10 +110,11 @@ def test_lines_on_many_sites_stay_once(spark):
 
 def test_license_phrases_and_notices(spark):
     texts = ["x MIT-License, mit license", "Licensed under the GNU General Public License, version 3.", None, "", "Apache License, Version 2.0 and CC BY-NC"]
+    texts += ["Released under the MIT License.", "Under the\nMIT-License, not under the mit licenses"]
     rows = license_scan.scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()
     assert [(r.n_base, r.first_word, r.last_word, r.base_labels, r.labels) for r in rows] == [
-        (2, 1, 3, "mit", "mit"), (0, None, None, "", "gpl-3"), (0, None, None, "", ""), (0, None, None, "", ""),
-        (2, 0, 6, "apache-2,cc-by-nc", "apache-2,cc-by-nc"),
+        (0, None, None, "", "mit"), (0, None, None, "", "gpl-3"), (0, None, None, "", ""), (0, None, None, "", ""),
+        (2, 0, 6, "apache-2,cc-by-nc", "apache-2,cc-by-nc"), (1, 1, 1, "mit", "mit"), (1, 0, 0, "mit", "mit"),
     ]
 
 
