@@ -1,9 +1,11 @@
 """License phrases and notices in texts.
 
 Phrases are found word by word.  Notices are found by an exact set-similarity
-join of text blocks (lines) with notice templates: a block holds a notice if
-it has enough of the template's distinct words.  Words are ordered by how rare
-they are in all blocks.  A block can only qualify if it shares one of the
+join of text blocks with notice templates: a block holds a notice if it has
+enough of the template's distinct words.  Every line begins a block, which goes
+on into the next lines, as notices are often wrapped.  Only texts that have
+enough of a template's words at all are cut into blocks.  Words are ordered by
+how rare they are in all blocks.  A block can only qualify if it shares one of the
 template's rarest words (prefix), has enough template words at all (length),
 and has enough of them left from the first shared one on (position); only
 blocks that pass are compared in full.
@@ -11,6 +13,7 @@ blocks that pass are compared in full.
 
 from __future__ import annotations
 
+import functools
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -36,15 +39,26 @@ NOTICES = (
 )
 # Share of a template's distinct words that a block must have.
 CONTAINED = 0.9
+# Words that a block has after its first line: the longest template's, and half
+# as many for what may stand between them.
+REACH = 3 * max(len(notice.split()) for _, notice in NOTICES) // 2
 
 # Between words: every ASCII character but digits and letters.
-_BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_GAP = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_BETWEEN = f"[{_GAP}]+"
+# At the beginning of every line that isn't empty: the line and the words after it.
+_BLOCK = rf"(?md)^(?!\n)(?=([^\n]*+(?:[{_GAP}]++[^{_GAP}]++){{0,{REACH}}}+))"
 
 
 def _license_words(text: Column) -> Column:
     return F.array_remove(F.split(text, _BETWEEN), "")
 
 
+def _needed(notice: str) -> int:
+    """How many distinct words of ``notice`` a block must have."""
+    return math.ceil(CONTAINED * len(set(notice.split())))
+
+
 def _places(phrase: str) -> Column:
     """Where the words of ``phrase`` begin to stand consecutively in ``_low``."""
     parts = phrase.split()
@@ -72,13 +86,19 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     vocabulary = sorted({word for _, notice in NOTICES for word in notice.split()})
     known = F.array(*map(F.lit, vocabulary))
     mentioned = text.rlike("(?i)" + "|".join(_BETWEEN.join(p.split()) for p in [*PHRASES, *NAMES]))
-    blocks = F.transform(F.split(text, "\n", -1), lambda line: F.array_intersect(_license_words(F.lower(line)), known))
+
+    def known_words(part: Column) -> Column:
+        return F.array_intersect(_license_words(F.lower(part)), known)
+
+    blocks = F.transform(F.regexp_extract_all(text, F.lit(_BLOCK), F.lit(1)), known_words)
+    enough = [F.size(F.array_intersect("_known", F.array(*map(F.lit, n.split())))) >= _needed(n) for _, n in NOTICES]
     named = F.array_compact(F.array(*[F.when(F.size(_places(p)) > 0, F.lit(label)) for p, label in NAMES.items()]))
     scanned = (
         documents.select("doc_id", "text")
         .withColumn("n_words", F.size(_license_words(text)).cast("bigint"))
         .withColumn("_low", F.when(mentioned, _license_words(lower_ascii(text))))
-        .withColumn("blocks", F.filter(blocks, lambda b: F.size(b) > 0))
+        .withColumn("_known", known_words(text))
+        .withColumn("blocks", F.when(functools.reduce(Column.__or__, enough), blocks).otherwise(F.array()))
         .select(
             F.monotonically_increasing_id().alias("row"),
             *["doc_id", "n_words", "blocks"],
@@ -116,7 +136,7 @@ def _notices(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
     index, templates = [], []
     for number, (label, notice) in enumerate(NOTICES):
         ranks = sorted({rank[w] for w in notice.split()})
-        need = math.ceil(CONTAINED * len(ranks))
+        need = _needed(notice)
         templates.append((number, label, ranks, need))
         index += [(r, number, len(ranks) - i, need) for i, r in enumerate(ranks[: len(ranks) - need + 1])]
     spark = rows.sparkSession

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import os
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -118,6 +119,16 @@ def test_license_phrases_and_notices(spark):
     ]
 
 
+def test_wrapped_notices_are_found(spark):
+    texts = [
+        "/*\n" + "\n".join(" * " + line for line in textwrap.wrap(notice, width)) + "\n */\n" + PROSE
+        for _, notice in license_scan.NOTICES for width in (30, 70)
+    ]
+    apart = license_scan.NOTICES[0][1].replace(" of this ", f"\n{PROSE * 3}\n")
+    rows = license_scan.scan_licenses(documents(spark, [*texts, apart])).orderBy("doc_id").collect()
+    assert all(license_scan.NOTICES[i // 2][0] in r.labels.split(",") for i, r in enumerate(rows[:-1])) and rows[-1].labels == ""
+
+
 def test_quality_model_tells_held_out_documents_apart(spark):
     texts = [PROSE * (1 + i % 4) if i % 2 else "Deal%%% now*** buy### " * (9 + i % 5) for i in range(80)] + [None]
     docs = documents(spark, texts)
