@@ -9,16 +9,14 @@ from all others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amity.llm.text import NOT_SPACE
 from amity.session import materialize
 
-# Distinct sites from which on a line is boilerplate, and its fewest words:
-# shorter lines recur on many sites by chance.
+# Distinct sites from which on a line is boilerplate.
 MIN_SITES = 10
-MIN_WORDS = 4
 # Sketch size (log2 of its registers); estimates within this share of the
 # threshold, over five standard errors, are counted exactly.
 SKETCH_BITS = 12
@@ -31,7 +29,7 @@ def shared_lines(documents: DataFrame, min_sites: int = MIN_SITES, site: str = "
     Lines are compared without the space around them.  A null site counts as
     none; rows without ``doc_id`` count for the spread but keep no line.
     """
-    lines = _distinct_lines(documents, site)
+    lines = _lines(documents, site)
     sketched = lines.groupBy("line_hash").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"),
         F.min("doc_id").alias("keeper"),
@@ -43,18 +41,15 @@ def shared_lines(documents: DataFrame, min_sites: int = MIN_SITES, site: str = "
     return counted.where(F.coalesce("exact", "sites") >= min_sites).select("line_hash", "keeper")
 
 
-def _hashes(text: F.Column) -> F.Column:
-    """Hash of every line that is long enough, in order; null for the others."""
-    long_enough = f"{NOT_SPACE}+(?:[\\x20\\x09-\\x0D]+{NOT_SPACE}+){{{MIN_WORDS - 1}}}"
-    return F.transform(
-        F.split(F.coalesce(text, F.lit("")), "\n", -1),
-        lambda line: F.when(line.rlike(long_enough), F.xxhash64(F.trim(line))),
-    )
+def _hash(line: Column) -> Column:
+    """Hash of a line; null if it has no word."""
+    return F.when(line.rlike(NOT_SPACE), F.xxhash64(F.trim(line)))
 
 
-def _distinct_lines(documents: DataFrame, site: str) -> DataFrame:
-    hashes = F.array_distinct(F.array_compact(_hashes(F.col("text"))))
-    return documents.select("doc_id", F.col(site).alias("site"), F.explode(hashes).alias("line_hash"))
+def _lines(documents: DataFrame, site: str) -> DataFrame:
+    """``doc_id, site, line, line_hash`` for every line with a word."""
+    lines = documents.select("doc_id", F.col(site).alias("site"), F.explode(F.split("text", "\n", -1)).alias("line"))
+    return lines.withColumn("line_hash", _hash(F.col("line"))).where("line_hash is not null")
 
 
 def remove_shared_lines(documents: DataFrame, min_sites: int = MIN_SITES, site: str = "source") -> DataFrame:
@@ -66,7 +61,7 @@ def remove_shared_lines(documents: DataFrame, min_sites: int = MIN_SITES, site:
     """
     shared = materialize(shared_lines(documents, min_sites, site))
     lost = (
-        _distinct_lines(documents, site)
+        _lines(documents, site)
         .join(shared, "line_hash")
         .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy("doc_id")
@@ -76,7 +71,7 @@ def remove_shared_lines(documents: DataFrame, min_sites: int = MIN_SITES, site:
     joined = documents.join(lost, documents["doc_id"].eqNullSafe(lost["_id"]), "left")
     marked = F.zip_with(
         F.split("text", "\n", -1),
-        _hashes(F.col("text")),
+        F.transform(F.split("text", "\n", -1), _hash),
         lambda line, h: F.struct(line.alias("line"), F.coalesce(F.array_contains("_lost", h), F.lit(False)).alias("gone")),
     )
     rest = F.transform(F.filter("_marked", lambda x: ~x["gone"]), lambda x: x["line"])

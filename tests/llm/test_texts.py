@@ -109,6 +109,13 @@ def test_lines_on_many_sites_stay_once(spark):
     assert few.where("removed_lines > 0").isEmpty()
 
 
+def test_short_lines_on_many_sites_stay_once(spark):
+    texts = [f"Menu\nAll rights reserved.\nOnly document {i} has this line here.\n\n" for i in range(12)]
+    rows = line_dedup.remove_shared_lines(documents(spark, texts, lambda i: f"s{i}")).orderBy("doc_id").collect()
+    assert rows[0].text == texts[0]
+    assert all(r.text == f"Only document {r.doc_id} has this line here.\n\n" and r.removed_lines == 2 for r in rows[1:])
+
+
 def test_license_phrases_and_notices(spark):
     texts = ["x MIT-License, mit license", "Licensed under the GNU General Public License, version 3.", None, "", "Apache License, Version 2.0 and CC BY-NC"]
     texts += ["Released under the MIT License.", "Under the\nMIT-License, not under the mit licenses"]
