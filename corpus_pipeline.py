@@ -20,13 +20,17 @@ def clean_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop lines that stand on many sites."""
-    return line_dedup.drop_shared_lines(docs)
+    """Drop lines that stand on many sites.
+
+    Passages on a few sites wait until near copies are gone: without them, a
+    near copy would no longer be known as one, and its rest would stay.
+    """
+    return line_dedup.drop_shared_lines(docs, passages=False)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return near_dedup.drop_near_duplicates(docs)
+    """Keep one document of each group of near copies, and one copy of passages that the others share."""
+    return line_dedup.drop_shared_lines(materialize(near_dedup.drop_near_duplicates(docs)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

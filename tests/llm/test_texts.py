@@ -10,6 +10,7 @@ import textwrap
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from amity.llm import bpe, license_scan, line_dedup, mixing, near_dedup, quality_model, quality_rules, secret_scan
 
 PROSE = "The quick brown fox jumps over the lazy dog while seven clever owls watch from an old oak near the quiet river. "
@@ -116,6 +117,31 @@ def test_short_lines_on_many_sites_stay_once(spark):
     assert all(r.text == f"Only document {r.doc_id} has this line here.\n\n" and r.removed_lines == 2 for r in rows[1:])
 
 
+def test_long_lines_need_fewer_sites(spark):
+    # Passages of 60, 30 and 10 words, each on 2 sites and on 6.
+    texts = [[f"Only document {i} has this line here."] for i in range(6)]
+    for n in (60, 30, 10):
+        for sites in (2, 6):
+            for i in range(sites):
+                texts[i].append(" ".join([f"p{n}on{sites}"] * n))
+    docs = documents(spark, ["\n".join(t) for t in texts], lambda i: f"s{i}")
+    rows = line_dedup.remove_shared_lines(docs).orderBy("doc_id").collect()
+    left = [[line.split()[0] for line in r.text.split("\n")[1:]] for r in rows]
+    assert left[0] == ["p60on2", "p60on6", "p30on2", "p30on6", "p10on2", "p10on6"]
+    assert left[1] == ["p30on2", "p10on2", "p10on6"] and all(x == ["p10on6"] for x in left[2:])
+    assert line_dedup.remove_shared_lines(docs, passages=False).where("removed_lines > 0").isEmpty()
+
+
+def test_near_copies_go_whole_and_passages_from_other_documents(spark):
+    passage = " ".join(f"shared{i}" for i in range(60))
+    own = [[" ".join(f"d{d}l{k}w{i}" for i in range(60)) for k in range(8)] for d in range(2)]
+    copy = [*own[0][:7], own[0][7].replace("w30", "changed")]
+    docs = documents(spark, ["\n".join(t) for t in ([*own[0], passage], [*copy, passage], [*own[1], passage])])
+    for stage in (corpus_pipeline.drop_shared_lines, corpus_pipeline.drop_near_duplicates):
+        docs = stage(spark, docs, "")
+    assert {r.doc_id: r.text for r in docs.collect()} == {0: "\n".join([*own[0], passage]), 2: "\n".join(own[1])}
+
+
 def test_license_phrases_and_notices(spark):
     texts = ["x MIT-License, mit license", "Licensed under the GNU General Public License, version 3.", None, "", "Apache License, Version 2.0 and CC BY-NC"]
     texts += ["Released under the MIT License.", "Under the\nMIT-License, not under the mit licenses"]
