@@ -75,16 +75,27 @@ def mix_documents(documents: DataFrame, seed: int = 7, weights: tuple[float, ...
     cut.  Null and blank texts have size 0 and are not taken.  Every row is a
     document, repeated ones too.  The same rows and seed give the same mix.
     """
-    sizes = materialize(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    return _mix(_sizes(documents), seed, weights)
+
+
+def _sizes(documents: DataFrame, *keys: str) -> DataFrame:
+    """``keys, doc_id, source, size, print`` of every row; ``print`` tells texts without an id apart."""
+    text = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("print")
+    return materialize(documents.select(*keys, "doc_id", "source", word_count(F.col("text")).alias("size"), text))
+
+
+def _mix(sizes: DataFrame, seed: int, weights: tuple[float, ...]) -> DataFrame:
+    """The mix of rows of ``sizes``, with the columns before ``print``."""
+    given = sizes.columns[:-1]
     targets = materialize(source_targets(sizes, weights)).withColumnRenamed("source", "_source")
     joined = sizes.join(targets, sizes["source"].eqNullSafe(targets["_source"])).drop("_source")
-    draw = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("size"))
+    draw = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("size"), F.col("print"))
     shards = F.ceil(F.col("source_size") / SHARD_WORDS)
     dealt = joined.withColumns(
         {"_draw": draw, "_shard": F.when(F.col("size") > 0, F.pmod(F.xxhash64(F.lit(seed + 1), draw), shards))}
     )
     empty = dealt.where("size = 0").select(
-        *["doc_id", "source", "size", "source_size", "target"],
+        *[*given, "source_size", "target"],
         F.lit(0).cast("bigint").alias("taken"),
         F.array().cast("array<struct<first:bigint,end:bigint>>").alias("passes"),
     )
@@ -122,15 +133,11 @@ def mixed_documents(documents: DataFrame, seed: int = 7) -> DataFrame:
     A document stands in it once for each pass; where a quota ends inside a
     document, that pass has only the words it takes.
     """
-    mix = mix_documents(documents, seed).where("taken > 0").select("doc_id", "size", "passes")
-    # Rows that repeat an id and size are the same draw; each gives its own passes.
-    mix = mix.groupBy(F.col("doc_id").alias("_id"), F.col("size").alias("_size")).agg(
-        F.flatten(F.collect_list("passes")).alias("_passes"), F.count(F.lit(1)).alias("_rows")
-    )
-    sized = documents.withColumn("_n", word_count(F.col("text")))
-    joined = sized.join(materialize(mix), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_n") == F.col("_size")))
-    once = joined.where("_rows = 1").unionByName(joined.where("_rows > 1").dropDuplicates(["_id", "_size"]))
-    read = once.withColumn("_pass", F.explode("_passes"))
+    # The key is written with the rows, so that both sides of the join read the same one.
+    keyed = materialize(documents.withColumn("_row", F.monotonically_increasing_id()))
+    mix = _mix(_sizes(keyed, "_row"), seed, WEIGHTS).where("taken > 0")
+    mix = materialize(mix.select(F.col("_row").alias("_key"), F.col("size").alias("_n"), F.col("passes").alias("_passes")))
+    read = keyed.join(mix, F.col("_row") == F.col("_key")).withColumn("_pass", F.explode("_passes"))
     pieces = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     skip = F.when(F.get(pieces, F.lit(0)).rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
     first, n = F.col("_pass.first").cast("int"), (F.col("_pass.end") - F.col("_pass.first")).cast("int")

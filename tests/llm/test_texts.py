@@ -9,6 +9,7 @@ import textwrap
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from amity.llm import bpe, license_scan, line_dedup, mixing, near_dedup, quality_model, quality_rules, secret_scan
@@ -88,6 +89,16 @@ def test_mix_meets_targets_within_three_passes(spark):
     assert words == sum(taken.values())
 
 
+def test_mix_keeps_texts_without_ids_apart(spark):
+    texts = [" ".join([f"t{i}"] * 20) for i in range(60)]
+    docs = documents(spark, texts).withColumn("doc_id", F.lit(None).cast("long"))
+    taken = sum(r.taken for r in mixing.mix_documents(docs).collect())
+    rows = [r.text.split() for r in mixing.mixed_documents(docs).collect()]
+    assert sum(map(len, rows)) == taken
+    words = collections.Counter(word for row in rows for word in row)
+    assert max(words.values()) <= 3 * 20 and len(words) >= 45
+
+
 def test_near_copies_share_a_group(spark):
     words = [f"w{i}" for i in range(200)]
     near = [*words[:100], "changed", *words[101:]]
