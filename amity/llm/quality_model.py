@@ -68,11 +68,11 @@ def _fitted(described: DataFrame, labels: DataFrame, names: list[str]) -> Column
     return sum(terms, F.lit(float(model.intercept)))
 
 
-def _pooled(scored: DataFrame) -> DataFrame:
+def _pooled(scored: DataFrame, levels: tuple[tuple[str, ...], ...]) -> DataFrame:
     """``scored`` with ``prior``: the shrunk mean evidence of each document's section."""
     mean = scored.agg(F.avg("evidence")).first()[0] or 0.5
     pooled = scored.withColumn("prior", F.lit(float(mean)))
-    for level in LEVELS:
+    for level in levels:
         pools = materialize(
             pooled.groupBy(*level).agg(
                 F.count(F.lit(1)).alias("_n"), F.avg("evidence").alias("_mean"), F.var_pop("evidence").alias("_within"), F.first("prior").alias("_parent")
@@ -93,7 +93,9 @@ def _pooled(scored: DataFrame) -> DataFrame:
     return pooled.withColumn("_all", F.lit(float(mean)))
 
 
-def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def score_documents(
+    documents: DataFrame, labels: DataFrame, levels: tuple[tuple[str, ...], ...] = LEVELS
+) -> DataFrame:
     """``doc_id, evidence, prior, quality, kept`` for every row of ``documents``.
 
     ``labels`` has ``doc_id, quality`` (1 good, 0 bad); null labels are left
@@ -101,13 +103,16 @@ def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     ``evidence`` is the classifier's probability, ``prior`` that of the
     document's site and section, ``quality`` both together.  Null texts count as
     empty, null sites as a site of their own; repeated rows each get a row.
+    ``levels`` names the columns that tell sites and their sections apart, from
+    wide to narrow, such as host and path where documents have them.
     """
     features = text_features(F.col("text"))
     names = list(features)
-    described = materialize(documents.select("doc_id", "source", "lang", *[c.cast("double").alias(n) for n, c in features.items()]))
+    sections = list(dict.fromkeys(column for level in levels for column in level))
+    described = materialize(documents.select("doc_id", *sections, *[c.cast("double").alias(n) for n, c in features.items()]))
     odds = _fitted(described, labels, names)
-    scored = materialize(described.select("doc_id", "source", "lang", (1 / (1 + F.exp(-odds))).alias("evidence")))
-    pooled = _pooled(scored)
+    scored = materialize(described.select("doc_id", *sections, (1 / (1 + F.exp(-odds))).alias("evidence")))
+    pooled = _pooled(scored, levels)
     both = _logit(F.col("evidence")) + _logit(F.col("prior")) - _logit(F.col("_all"))
     quality = 1 / (1 + F.exp(-both))
     return pooled.select("doc_id", "evidence", "prior", quality.alias("quality"), (quality >= KEPT_FROM).alias("kept"))

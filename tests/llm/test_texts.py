@@ -179,6 +179,9 @@ def test_quality_model_tells_held_out_documents_apart(spark):
     labels = spark.createDataFrame([(i, i % 2, 0) for i in range(40)], "doc_id long, quality int, toxic int")
     rows = quality_model.score_documents(docs, labels).collect()
     assert all(r.kept == bool(r.doc_id % 2) for r in rows if 40 <= r.doc_id < 80) and len(rows) == 81
+    paths = docs.withColumnsRenamed({"source": "host", "lang": "path"})
+    same = quality_model.score_documents(paths, labels, levels=(("host",), ("host", "path"))).collect()
+    assert {r.doc_id: r.quality for r in same} == pytest.approx({r.doc_id: r.quality for r in rows})
 
 
 @pytest.mark.parametrize("operator", [
