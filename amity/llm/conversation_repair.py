@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from amity.llm.rope import EMPTY, Rope, leaf
 from amity.llm.text import NOT_SPACE
-from amity.llm.turns import numbered_turns
 from amity.session import materialize
 
 # What edits cost.  A truncated turn that stays costs one more.
@@ -28,6 +27,8 @@ REROLE, DELETE, INSERT, TRUNCATED = 2, 3, 2, 1
 # Rules of the grammar at most: it is sent to every task.  Turns that no rule
 # covers are taken one by one.
 MAX_RULES = 512
+# A pair of symbols gets a rule if it occurs so often.
+LEAST_TIMES = 10
 # Turns in one row while pairs are counted.
 SEGMENT_TURNS = 1024
 
@@ -116,7 +117,7 @@ class Grammar:
 
 
 def _rules(segments: DataFrame) -> list[tuple[str, str]]:
-    """Re-Pair rules for all ``segments``: pairs of symbols that occur more than once.
+    """Re-Pair rules for all ``segments``: pairs of symbols that recur.
 
     Equal sequences are counted together.  A pass takes the most frequent pairs
     that share no symbol, so that their order doesn't matter.
@@ -128,7 +129,7 @@ def _rules(segments: DataFrame) -> list[tuple[str, str]]:
         pairs = packed.where(F.char_length("turns") > 1).select(
             "n", F.explode(F.transform(starts, lambda i: F.substring("turns", i, F.lit(2)))).alias("pair")
         )
-        counted = pairs.groupBy("pair").agg(F.sum("n").alias("times")).where("times > 1")
+        counted = pairs.groupBy("pair").agg(F.sum("n").alias("times")).where(F.col("times") >= LEAST_TIMES)
         # At most one row per pair of symbols, and these are bounded.
         found, taken = [], set()
         for row in counted.orderBy(F.desc("times"), "pair").limit(MAX_RULES).collect():
@@ -144,17 +145,6 @@ def _rules(segments: DataFrame) -> list[tuple[str, str]]:
     return rules
 
 
-def ordered_turns(conversations: DataFrame) -> DataFrame:
-    """``conv_id, place, turn, role, text, digest``: the turns of each conversation, numbered from 0.
-
-    Null roles and texts become empty.  Rows without ``conv_id`` are left out.
-    """
-    role, text = (F.coalesce(F.col(c), F.lit("")) for c in ("role", "text"))
-    rows = conversations.select("conv_id", F.col("turn").cast("bigint").alias("turn"), role.alias("role"), text.alias("text"))
-    digest = F.md5(F.concat(F.char_length("role").cast("string"), F.lit(":"), "role", "text").cast("binary"))
-    return numbered_turns(rows.withColumn("digest", digest))
-
-
 def _flagged(turns: DataFrame) -> DataFrame:
     """``conv_id, place, turn, fault, symbol`` for every turn."""
     ends = F.right(F.rtrim(F.col("text"), F.lit(" \t\n\x0b\f\r")), F.lit(1))
@@ -176,7 +166,7 @@ def _flagged(turns: DataFrame) -> DataFrame:
 
 
 def plan_repairs(turns: DataFrame) -> DataFrame:
-    """The cheapest repair of every conversation in ``turns``, as :func:`ordered_turns` gives them.
+    """The cheapest repair of every conversation in ``turns``, as :func:`amity.llm.turns.ordered_turns` gives them.
 
     ``conv_id``; ``gaps`` (missing turn numbers between the first and the last);
     ``blank, duplicate, truncated`` (turns by their first fault: no word, role

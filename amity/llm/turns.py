@@ -29,7 +29,7 @@ def _sorted(rows: DataFrame, *order: str | Column) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def numbered_turns(turns: DataFrame) -> DataFrame:
+def _numbered(turns: DataFrame) -> DataFrame:
     """``turns`` with ``place``: each row's number in its conversation, from 0.
 
     Turns are taken by ``turn``, null first, then by ``digest``, so equal rows
@@ -64,6 +64,17 @@ def numbered_turns(turns: DataFrame) -> DataFrame:
     return joined.select(*turns.columns, (F.col("place") + F.coalesce("_earlier", F.lit(0))).alias("place"))
 
 
+def ordered_turns(conversations: DataFrame) -> DataFrame:
+    """``conv_id, place, turn, role, text, digest``: the turns of each conversation, numbered from 0.
+
+    Null roles and texts become empty.  Rows without ``conv_id`` are left out.
+    """
+    role, text = (F.coalesce(F.col(c), F.lit("")) for c in ("role", "text"))
+    rows = conversations.select("conv_id", F.col("turn").cast("bigint").alias("turn"), role.alias("role"), text.alias("text"))
+    digest = F.md5(F.concat(F.char_length("role").cast("string"), F.lit(":"), "role", "text").cast("binary"))
+    return _numbered(rows.withColumn("digest", digest))
+
+
 def joined_sha256(rows: DataFrame, keys: Sequence[str], order: Sequence[str], text: str, separator: str) -> DataFrame:
     """``keys`` and ``sha256``: the digest (lowercase hex) of each group's texts, joined in ``order``.
 
