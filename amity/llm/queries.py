@@ -19,6 +19,7 @@ from amity.llm import (
     quality_model,
     quality_rules,
     secret_scan,
+    toxicity,
     url_filter,
 )
 from amity.sources.tables import table_path
@@ -106,3 +107,11 @@ def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> Data
     """Every document without the lines that many sites share."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     return line_dedup.remove_shared_lines(documents)
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic.  A third of the labels is held out from training, to measure by."""
+    documents, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scored = toxicity.score_documents(documents, labels.where(~held_out))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
