@@ -24,12 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
+from amity.llm.cache import ByteBoundedCache
+
 # Splits a text into chunks that the tokenizer treats independently.
 _CHUNK = re.compile(r"[^ \t\n\r]+")
 # Marks a word's end inside the automaton; byte-level text has no line feeds.
 _END = "\n"
-# Encoded chunks kept per Python worker, and the longest chunk kept.
-_CACHED_CHUNKS = 300_000
+# Bytes that a Python worker keeps of each: encoded chunks, encoded words, and
+# pairs of tokens that were compared; and the longest chunk kept.
+_CACHED_BYTES = 32_000_000
 _CACHED_LENGTH = 100
 # Documents encoded at a time, which bounds a worker's memory.
 _SLICE_ROWS = 256
@@ -56,7 +59,8 @@ class WordBpe:
         suffix = model.get("end_of_word_suffix")
         if model["type"] != "BPE" or not suffix or model.get("dropout") or spec.get("decoder"):
             raise ValueError("the tokenizer must be plain BPE with word ends and no decoder")
-        tokenizer = Tokenizer.from_str(text)
+        # Only the library's way to split texts is needed, not a second vocabulary.
+        tokenizer = Tokenizer.from_str(json.dumps(spec | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._special_at = re.compile("|".join(f"({re.escape(t)})" for t in self._special) or r"(?!)")
@@ -73,7 +77,7 @@ class WordBpe:
                 raise ValueError("merges must make each token once, after its parts")
             self._rank[pair], self._parts[whole], made_at[whole] = rank, pair, rank
         self._made_at = made_at
-        self._compatible: dict[tuple[int, int], bool] = {}
+        self._compatible = ByteBoundedCache(_CACHED_BYTES)
 
         plain: dict[int, str] = {}
         self._automaton = ahocorasick.Automaton()
@@ -85,8 +89,7 @@ class WordBpe:
             if i not in self._parts or not self._joined_early(*self._parts[i]):
                 self._automaton.add_word(plain[i], (i, len(plain[i])))
         self._automaton.make_automaton()
-        self._cache: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
+        self._cache, self._words = ByteBoundedCache(_CACHED_BYTES), ByteBoundedCache(_CACHED_BYTES)
         self._plain = _PLAIN_SPLIT in text.replace("\\\\", "\\")
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
@@ -116,9 +119,8 @@ class WordBpe:
     def _can_follow(self, left: int, right: int) -> bool:
         """Whether no merge would join the two tokens across their border."""
         pair = (left, right)
-        if len(self._compatible) >= 500_000:
-            self._compatible.clear()
-        fits = self._compatible[pair] = pair not in self._rank and not self._joined_early(left, right)
+        fits = pair not in self._rank and not self._joined_early(left, right)
+        self._compatible.keep(pair, fits)
         return fits
 
     def _word(self, word: str) -> bytes:
@@ -127,9 +129,7 @@ class WordBpe:
         if ids is None:
             ids = array("I", self._word_by_prefixes(word)).tobytes()
             if len(word) <= _CACHED_LENGTH:
-                if len(self._words) >= 2 * _CACHED_CHUNKS:
-                    self._words.clear()
-                self._words[word] = ids
+                self._words.keep(word, ids)
         return ids
 
     def _word_by_prefixes(self, word: str) -> list[int]:
@@ -173,9 +173,7 @@ class WordBpe:
             if ids is None:
                 ids = self._chunk(chunk)
                 if len(chunk) <= _CACHED_LENGTH:
-                    if len(cache) >= _CACHED_CHUNKS:
-                        cache.clear()
-                    cache[chunk] = ids
+                    cache.keep(chunk, ids)
             out.append(ids)
         return b"".join(out)
 
