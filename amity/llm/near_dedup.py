@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from amity.llm.cache import ByteBoundedCache
 from amity.llm.components import components, with_component
 from amity.session import materialize
 
@@ -35,11 +36,10 @@ GROUP_TEXTS = 256
 # lists are joined by shuffling both.
 BROADCAST_ROWS = 1_000_000
 
-# Texts also have a sketch of four bits per signature value.  Two texts at the
-# threshold differ in 68 of 288 values, give or take 7.2; four such deviations
-# more are allowed before a pair is ruled out.
-SKETCH_LONGS, MOST_DIFFERENT = BANDS * ROWS // 16, 96
-# And 2 ** 10 parities: whether an odd number of the text's shingles fall into
+# Bytes of word hashes that a Python worker keeps.
+CACHED_BYTES = 24_000_000
+
+# Texts also have 2 ** 10 parities: whether an odd number of the text's shingles fall into
 # each part of the hash range.  Two texts have at least as many shingles apart
 # as parities, so this rules out no pair that is similar enough.
 PARITY_BITS = 10
@@ -49,16 +49,17 @@ _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _PIECE = 2048
 
 
-class _WordHashes(dict):
+class _WordHashes(ByteBoundedCache):
     """64-bit hashes of words, kept for the words that recur."""
 
+    def __init__(self):
+        super().__init__(CACHED_BYTES)
+
     def __missing__(self, word: bytes) -> int:
         import xxhash
 
-        if len(self) >= 500_000:
-            self.clear()
         value = xxhash.xxh64_intdigest(word)
-        self[word] = value
+        self.keep(word, value)
         return value
 
 
@@ -84,8 +85,8 @@ def shingles(text: bytes | None, hashes: _WordHashes) -> np.ndarray:
     return np.unique(_mixed(whole))
 
 
-def _band_keys(found: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One key per band of the min-max signature of a set of hashes, and its sketch."""
+def _band_keys(found: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """One key per band of the min-max signature of a set of hashes."""
     least, most = np.full(len(factors), ~np.uint64(0)), np.zeros(len(factors), np.uint64)
     for start in range(0, len(found), _PIECE):
         permuted = factors[:, None] * found[None, start : start + _PIECE]
@@ -95,8 +96,7 @@ def _band_keys(found: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.n
     keys = np.arange(BANDS, dtype=np.uint64)
     for row in rows.T:
         keys = _mixed(keys * _PRIME + row)
-    quarters = _mixed(rows.ravel()).astype(np.uint8) & 15
-    return keys.view(np.int64), (quarters[::2] << 4 | quarters[1::2]).view(np.int64)
+    return keys.view(np.int64)
 
 
 def _parities(found: np.ndarray) -> np.ndarray:
@@ -107,7 +107,7 @@ def _parities(found: np.ndarray) -> np.ndarray:
 
 
 def _signatures(documents: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, print, bands, sketch, parities``: ``print`` is equal for equal sets only."""
+    """``doc_id, n_shingles, print, bands, parities``: ``print`` is equal for equal sets only."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
@@ -115,23 +115,21 @@ def _signatures(documents: DataFrame) -> DataFrame:
         hashes = _WordHashes()
         factors = np.random.default_rng(11).integers(0, 1 << 63, BANDS * ROWS // 2, np.uint64) * np.uint64(2) + np.uint64(1)
         for batch in batches:
-            sizes, prints, bands, sketches, parities = [], [], [], [], []
+            sizes, prints, bands, parities = [], [], [], []
             for text in batch.column(1).cast(pa.binary()):
                 found = shingles(text.as_py(), hashes)
                 sizes.append(len(found))
                 prints.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-                keys, sketch = _band_keys(found, factors) if len(found) else (np.empty(0, np.int64), None)
-                bands.append(keys)
-                sketches.append(sketch)
+                bands.append(_band_keys(found, factors) if len(found) else np.empty(0, np.int64))
                 parities.append(_parities(found) if len(found) else None)
             ends = np.cumsum([0, *map(len, bands)]).astype(np.int32)
             keys = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*bands, np.empty(0, np.int64)])))
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), keys]
-            columns += [pa.array(x, pa.list_(pa.int64())) for x in (sketches, parities)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "print", "bands", "sketch", "parities"])
+            columns.append(pa.array(parities, pa.list_(pa.int64())))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "print", "bands", "parities"])
 
     schema = (
-        "doc_id bigint, n_shingles bigint, print binary, bands array<bigint>, sketch array<bigint>, parities array<bigint>"
+        "doc_id bigint, n_shingles bigint, print binary, bands array<bigint>, parities array<bigint>"
     )
     return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sign, schema)
 
@@ -183,7 +181,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     # Equal sets are one text from here on, under its smallest id.
     texts = materialize(known.groupBy("print").agg(F.min("doc_id").alias("text_id"), F.count(F.lit(1)).alias("copies")))
     first = signed.join(texts, (signed["doc_id"] == texts["text_id"]) & (signed["print"] == texts["print"]), "left_semi")
-    sketches = materialize(first.select(F.col("doc_id").alias("node"), "n_shingles", "sketch", "parities").distinct())
+    described = materialize(first.select(F.col("doc_id").alias("node"), "n_shingles", "parities").distinct())
     rows = first.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("node"))
     leaders = rows.groupBy("bucket").agg(F.min("node").alias("other"), F.max("node").alias("_last")).where("other != _last")
     buckets = materialize(rows.join(materialize(leaders.drop("_last")), "bucket"))
@@ -194,7 +192,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     likeliest = shared.groupBy("node").agg(F.max_by("other", F.struct("n", -F.col("other"))).alias("other"))
     found = components(_confirmed(documents, likeliest))
     found = _joined(documents, found, _apart(shared.select("node", "other"), found))
-    found = _joined(documents, found, _pairs_left(buckets, found, sketches))
+    found = _joined(documents, found, _pairs_left(buckets, found, described))
 
     # Copies under another id follow the text that stands for them.
     group = texts.join(found, texts["text_id"] == found["node"], "left").select(
@@ -215,18 +213,6 @@ def _joined(documents: DataFrame, found: DataFrame, pairs: DataFrame) -> DataFra
     return components(_confirmed(documents, pairs), found)
 
 
-def _differing(sketch: str, other: str) -> Column:
-    """In how many of their four-bit values two sketches differ."""
-
-    def differing(i: int) -> Column:
-        bits = F.get(sketch, F.lit(i)).bitwiseXOR(F.get(other, F.lit(i)))
-        bits = bits.bitwiseOR(F.shiftright(bits, 2))
-        bits = bits.bitwiseOR(F.shiftright(bits, 1))
-        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
-
-    return sum(map(differing, range(SKETCH_LONGS)), F.lit(0))
-
-
 def _parities_fit() -> Column:
     """Whether two sets of these sizes and parities can be similar enough."""
     apart = sum(
@@ -241,12 +227,12 @@ def _apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
     return named.where("node_in != other_in").select("node", "other")
 
 
-def _pairs_left(buckets: DataFrame, found: DataFrame, sketches: DataFrame) -> DataFrame:
+def _pairs_left(buckets: DataFrame, found: DataFrame, described: DataFrame) -> DataFrame:
     """Pairs of texts that share a bucket but no component yet.
 
     Only buckets with several components matter, and in those only the texts
     outside the largest component look for partners, among those whose size and
-    sketch are near theirs.  A pair comes from the first bucket that it shares.
+    parities allow it, which rules out no pair that is similar enough.  A pair comes from the first bucket that it shares.
     """
     named = materialize(with_component(buckets.select("bucket", "node"), found, "node", "node_in"))
     sizes = named.groupBy("bucket", "node_in").agg(F.count(F.lit(1)).alias("n"))
@@ -255,15 +241,13 @@ def _pairs_left(buckets: DataFrame, found: DataFrame, sketches: DataFrame) -> Da
     )
     mixed = materialize(named.join(materialize(largest.where("several > 1")), "bucket"))
     # At most one bucket per band.
-    own = materialize(mixed.groupBy("node").agg(F.collect_set("bucket").alias("shared")).join(sketches, "node"))
+    own = materialize(mixed.groupBy("node").agg(F.collect_set("bucket").alias("shared")).join(described, "node"))
     mixed = mixed.select("bucket", "node", "node_in", "largest").join(own, "node")
-    names = {"node": "other", "node_in": "other_in", "n_shingles": "other_shingles", "shared": "other_shared", "sketch": "other_sketch"}
-    names["parities"] = "other_parities"
+    names = {"node": "other", "node_in": "other_in", "n_shingles": "other_shingles", "shared": "other_shared", "parities": "other_parities"}
     outside = mixed.where("node_in != largest").select("bucket", *[F.col(c).alias(n) for c, n in names.items()])
     once = (F.col("node_in") == F.col("largest")) | (F.col("node") > F.col("other"))
     sizes_fit = 100 * F.least("n_shingles", "other_shingles") >= SIMILARITY * F.greatest("n_shingles", "other_shingles")
     near = (F.col("node_in") != F.col("other_in")) & once & sizes_fit & _parities_fit()
-    near = near & (_differing("sketch", "other_sketch") <= MOST_DIFFERENT)
     first = F.col("bucket") == F.array_min(F.array_intersect("shared", "other_shared"))
     pairs = mixed.join(outside, "bucket").where(near & first)
     return pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()

@@ -190,3 +190,24 @@ def test_quality_model_tells_held_out_documents_apart(spark):
 ])
 def test_empty_tables(spark, operator):
     assert operator(documents(spark, ["x"]).limit(0)).collect() == []
+
+
+def test_copies_around_the_threshold_equal_brute_force(spark):
+    # Texts of one made-up family, most of them 60 to 90 % alike.
+    draw = np.random.default_rng(5)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(150):
+        words = list(base)
+        for at in draw.choice(150, draw.integers(1, 8), replace=False):
+            words[at] = f"x{i}at{at}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    rows = near_dedup.near_duplicate_groups(documents(spark, texts)).orderBy("doc_id").collect()
+    assert 1 < len(set(group)) < 150 and [r.component_id for r in rows] == group
