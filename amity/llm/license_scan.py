@@ -8,7 +8,8 @@ enough of a template's words at all are cut into blocks.  Words are ordered by
 how rare they are in all blocks.  A block can only qualify if it shares one of the
 template's rarest words (prefix), has enough template words at all (length),
 and has enough of them left from the first shared one on (position); only
-blocks that pass are compared in full.
+blocks that pass are compared in full: the words must stand close together, and
+with them those that tell a notice from similar ones.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ NOTICES = (
 )
 # Share of a template's distinct words that a block must have.
 CONTAINED = 0.9
+# Within how many words a notice must stand, as a multiple of its own.
+STRETCH = 1.5
 # Words that a block has after its first line: the longest template's, and half
 # as many for what may stand between them.
 REACH = 3 * max(len(notice.split()) for _, notice in NOTICES) // 2
@@ -87,18 +90,19 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     known = F.array(*map(F.lit, vocabulary))
     mentioned = text.rlike("(?i)" + "|".join(_BETWEEN.join(p.split()) for p in [*PHRASES, *NAMES]))
 
-    def known_words(part: Column) -> Column:
-        return F.array_intersect(_license_words(F.lower(part)), known)
+    def placed_words(part: Column) -> Column:
+        placed = F.transform(_license_words(F.lower(part)), lambda w, i: F.struct(w.alias("word"), i.alias("place")))
+        return F.filter(placed, lambda x: F.array_contains(known, x["word"]))
 
-    blocks = F.transform(F.regexp_extract_all(text, F.lit(_BLOCK), F.lit(1)), known_words)
+    blocks = F.transform(F.regexp_extract_all(text, F.lit(_BLOCK), F.lit(1)), placed_words)
     enough = [F.size(F.array_intersect("_known", F.array(*map(F.lit, n.split())))) >= _needed(n) for _, n in NOTICES]
     named = F.array_compact(F.array(*[F.when(F.size(_places(p)) > 0, F.lit(label)) for p, label in NAMES.items()]))
     scanned = (
         documents.select("doc_id", "text")
         .withColumn("n_words", F.size(_license_words(text)).cast("bigint"))
         .withColumn("_low", F.when(mentioned, _license_words(lower_ascii(text))))
-        .withColumn("_known", known_words(text))
-        .withColumn("blocks", F.when(functools.reduce(Column.__or__, enough), blocks).otherwise(F.array()))
+        .withColumn("_known", F.array_intersect(_license_words(F.lower(text)), known))
+        .withColumn("blocks", F.when(functools.reduce(Column.__or__, enough), blocks))
         .select(
             F.monotonically_increasing_id().alias("row"),
             *["doc_id", "n_words", "blocks"],
@@ -125,9 +129,35 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     )
 
 
+def _telling(notice: str) -> tuple[list[str], list[str]]:
+    """Words that a block must have, and must not have, not to be taken for a similar notice."""
+    own, must, never = set(notice.split()), set(), set()
+    for _, other in NOTICES:
+        words = set(other.split())
+        if words != own and len(words & own) >= _needed(notice):
+            must |= own - words
+            never |= words - own
+    return sorted(must), sorted(never)
+
+
+def _most_held() -> Column:
+    """How many words of a template stand within its stretch in a block, at most; null where it isn't held."""
+    own = F.filter("placed", lambda x: F.array_contains(F.concat("template_words", "never"), x["word"]))
+
+    def held_from(first: Column, i: Column) -> Column:
+        close = F.filter(F.slice(own, i + 1, F.col("stretch")), lambda y: y["place"] < first["place"] + F.col("stretch"))
+        words = F.transform(close, lambda y: y["word"])
+        n = F.size(F.array_intersect("template_words", words))
+        told = (F.size(F.array_except("must", words)) == 0) & ~F.arrays_overlap("never", words)
+        return F.when((n >= F.col("need")) & told, n)
+
+    return F.array_max(F.transform(own, held_from))
+
+
 def _notices(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
     """``row, label, share`` for every block that holds enough of a template."""
-    blocks = rows.select("row", F.posexplode("blocks").alias("block", "words"))
+    blocks = rows.select("row", F.posexplode("blocks").alias("block", "placed"))
+    blocks = blocks.withColumn("words", F.array_distinct(F.transform("placed", lambda x: x["word"])))
     counts = blocks.select(F.explode("words").alias("word")).groupBy("word").count()
     # At most one row per template word, however many documents there are.
     frequency = {r["word"]: r["count"] for r in counts.collect()}
@@ -137,19 +167,19 @@ def _notices(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
     for number, (label, notice) in enumerate(NOTICES):
         ranks = sorted({rank[w] for w in notice.split()})
         need = _needed(notice)
-        templates.append((number, label, ranks, need))
+        templates.append((number, label, sorted(set(notice.split())), need, math.ceil(STRETCH * len(notice.split())), *_telling(notice)))
         index += [(r, number, len(ranks) - i, need) for i, r in enumerate(ranks[: len(ranks) - need + 1])]
     spark = rows.sparkSession
     prefixes = spark.createDataFrame(index, "rank int, template int, template_left int, need int")
-    least = min(need for *_, need in templates)
+    least = min(template[3] for template in templates)
     order = F.array(*map(F.lit, ordered))
     ranked = blocks.where(F.size("words") >= least).select(
-        "row", "block", F.sort_array(F.transform("words", lambda w: F.array_position(order, w).cast("int"))).alias("ranks")
+        "row", "placed", F.sort_array(F.transform("words", lambda w: F.array_position(order, w).cast("int"))).alias("ranks")
     )
-    shared = ranked.select("row", "block", "ranks", F.posexplode("ranks").alias("place", "rank")).join(F.broadcast(prefixes), "rank")
+    shared = ranked.select("row", "placed", "ranks", F.posexplode("ranks").alias("place", "rank")).join(F.broadcast(prefixes), "rank")
     enough = F.least(F.col("template_left"), F.size("ranks") - F.col("place")) >= F.col("need")
     candidates = shared.where(enough)
-    full = spark.createDataFrame(templates, "template int, label string, template_ranks array<int>, _need int")
-    common = F.size(F.array_intersect("ranks", "template_ranks"))
-    held = candidates.join(F.broadcast(full), "template").where(common >= F.col("need"))
-    return held.select("row", "label", (common / F.size("template_ranks")).alias("share"))
+    names = "template int, label string, template_words array<string>, _need int, stretch int, must array<string>, never array<string>"
+    full = F.broadcast(spark.createDataFrame(templates, names))
+    held = candidates.join(full, "template").withColumn("held", _most_held()).where("held is not null")
+    return held.select("row", "label", (F.col("held") / F.size("template_words")).alias("share"))

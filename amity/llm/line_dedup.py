@@ -57,7 +57,7 @@ def shared_lines(
 
 def _hash(line: Column) -> Column:
     """Hash of a line; null if it has no word."""
-    return F.when(line.rlike(NOT_SPACE), F.xxhash64(F.trim(line)))
+    return F.when(line.rlike(NOT_SPACE), F.xxhash64(F.trim(line, F.lit(" \t\x0b\f\r"))))
 
 
 def _lines(documents: DataFrame, site: str) -> DataFrame:

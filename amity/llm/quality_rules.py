@@ -134,8 +134,8 @@ def with_rule_columns(documents: DataFrame, text: str = "text") -> DataFrame:
             "base_failed",
             (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > REPEATED_SHARE * F.col("n_words")),
         )
-        .withColumn("_lost", F.char_length(F.regexp_replace("clean_text", SPACE + "+", "")))
-        .withColumn("kept", ~F.col("base_failed") & (F.col("_lost") >= KEPT_SHARE * F.col("word_chars")))
+        .withColumn("_left", F.char_length(F.regexp_replace("clean_text", SPACE + "+", "")))
+        .withColumn("kept", ~F.col("base_failed") & (F.col("_left") >= KEPT_SHARE * F.col("word_chars")))
     )
     # Generating the row anew keeps a later filter on these columns above them;
     # pushed down, it would work out the word list again for every word.
@@ -149,7 +149,9 @@ def keep_clean_documents(documents: DataFrame) -> DataFrame:
     Columns stay as they are; ``text``, and ``n_chars`` where there is one, are
     those of the cleaned text.
     """
-    kept = with_rule_columns(documents.select("*", F.col("text").alias("_given")), "_given").where("kept")
-    columns = [F.col("clean_text").alias(c) if c == "text" else F.col(c) for c in documents.columns]
+    # Given columns are set aside, as some may have the name of a rule's column.
+    whole = documents.select(F.struct("*").alias("_given"), F.col("text").alias("_text"))
+    kept = with_rule_columns(whole, "_text").where("kept")
+    columns = [F.col("clean_text").alias(c) if c == "text" else F.col(f"_given.`{c}`") for c in documents.columns]
     out = kept.select(*columns)
     return out.withColumn("n_chars", F.char_length("text").cast("bigint")) if "n_chars" in out.columns else out

@@ -70,7 +70,9 @@ def test_quality_rules_count_and_clean(spark):
         assert (row.n_words, row.word_chars, row.n_repeat_words) == (len(words), sum(map(len, words)), len(covered))
     assert rows[0].n_dup_lines == 1 and "Home" not in rows[0].clean_text and "rights" not in rows[0].clean_text
     assert not any(r.kept for r in rows[1:])
-    assert quality_rules.keep_clean_documents(documents(spark, texts)).columns == documents(spark, texts).columns
+    prose = " ".join(f"word{i}" for i in range(60))
+    given = documents(spark, [f"{prose}\nAll rights reserved.", *texts[1:]]).withColumn("n_words", F.lit("y"))
+    assert [tuple(r) for r in quality_rules.keep_clean_documents(given).collect()] == [(0, prose, "en", "s0", len(prose), "x", "y")]
 
 
 def test_mix_meets_targets_within_three_passes(spark):
@@ -173,6 +175,20 @@ def test_wrapped_notices_are_found(spark):
     assert all(license_scan.NOTICES[i // 2][0] in r.labels.split(",") for i, r in enumerate(rows[:-1])) and rows[-1].labels == ""
 
 
+def test_every_notice_has_its_own_label_only(spark):
+    texts = [f"{PROSE}{notice.capitalize()}. {PROSE}" for _, notice in license_scan.NOTICES]
+    apart = " ".join(f"{word} {' '.join(PROSE.split()[:4])}" for word in "licensed under the gnu general public license version 3".split())
+    both = f"{license_scan.NOTICES[6][1]}. {PROSE} {license_scan.NOTICES[7][1]}"
+    rows = license_scan.scan_licenses(documents(spark, [*texts, apart, both])).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == [*[label for label, _ in license_scan.NOTICES], "", "cc-by,cc-by-nc"]
+
+
+def test_lines_with_other_ends_are_the_same(spark):
+    texts = [f"\tMenu of this site\r\nOnly document {i} has this line." if i % 2 else f"Menu of this site\nOnly document {i} has this line." for i in range(14)]
+    rows = line_dedup.remove_shared_lines(documents(spark, texts, lambda i: f"s{i}")).collect()
+    assert sum(r.removed_lines for r in rows) == 13
+
+
 def test_quality_model_tells_held_out_documents_apart(spark):
     texts = [PROSE * (1 + i % 4) if i % 2 else "Deal%%% now*** buy### " * (9 + i % 5) for i in range(80)] + [None]
     docs = documents(spark, texts)
