@@ -27,8 +27,9 @@ REROLE, DELETE, INSERT, TRUNCATED = 2, 3, 2, 1
 # Rules of the grammar at most: it is sent to every task.  Turns that no rule
 # covers are taken one by one.
 MAX_RULES = 512
-# A pair of symbols gets a rule if it occurs so often.
-LEAST_TIMES = 10
+# A pair of symbols gets a rule if it is at least this share of all pairs; rarer
+# ones would take many more passes over the sequences than they save.
+LEAST_SHARE = 0.002
 # Turns in one row while pairs are counted.
 SEGMENT_TURNS = 1024
 
@@ -129,11 +130,12 @@ def _rules(segments: DataFrame) -> list[tuple[str, str]]:
         pairs = packed.where(F.char_length("turns") > 1).select(
             "n", F.explode(F.transform(starts, lambda i: F.substring("turns", i, F.lit(2)))).alias("pair")
         )
-        counted = pairs.groupBy("pair").agg(F.sum("n").alias("times")).where(F.col("times") >= LEAST_TIMES)
+        counted = pairs.groupBy("pair").agg(F.sum("n").alias("times"))
         # At most one row per pair of symbols, and these are bounded.
-        found, taken = [], set()
-        for row in counted.orderBy(F.desc("times"), "pair").limit(MAX_RULES).collect():
-            if not taken & set(row.pair):
+        most = counted.orderBy(F.desc("times"), "pair").limit(MAX_RULES).collect()
+        least, found, taken = max(2, LEAST_SHARE * sum(row.times for row in most)), [], set()
+        for row in most:
+            if row.times >= least and not taken & set(row.pair):
                 taken |= set(row.pair)
                 found.append((row.pair, chr(_FIRST_RULE + len(rules) + len(found))))
         found = found[: MAX_RULES - len(rules)]
