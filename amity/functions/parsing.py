@@ -73,8 +73,9 @@ def profile_fields(line: Column) -> Column:
 
 
 def is_accepted_profile(fields: Column) -> Column:
-    """At least two fields and a decimal user id in field 0."""
-    return (F.size(fields) >= 2) & F.get(fields, 0).rlike(DECIMAL_ID)
+    """At least two fields and a decimal user id in field 0 that fits a bigint."""
+    user = F.get(fields, 0)
+    return (F.size(fields) >= 2) & user.rlike(DECIMAL_ID) & user.try_cast("bigint").isNotNull()
 
 
 def lenient_mdy_date(text: Column) -> Column:

@@ -35,6 +35,17 @@ def friend_pairs(edges: DataFrame) -> DataFrame:
     )
 
 
+def friend_links(pairs: DataFrame) -> DataFrame:
+    """``user_id, friend_id``: every friendship of two different users, once from each side."""
+    ends = [F.struct(F.col(a).alias("user_id"), F.col(b).alias("friend_id")) for a, b in (("user_a", "user_b"), ("user_b", "user_a"))]
+    return pairs.where("user_a != user_b").select(F.inline(F.array(*ends)))
+
+
+def graph_users(edges: DataFrame) -> DataFrame:
+    """``user_id``: every id that lists or is listed, once."""
+    return edges.select(F.explode(F.array("user_id", "friend_id")).alias("user_id")).distinct()
+
+
 def one_sided_friendships(edges: DataFrame) -> DataFrame:
     """Listings that are not returned: ``lister`` lists ``listed`` only."""
     grouped = _pair_keys(edges).groupBy("user_a", "user_b").agg(

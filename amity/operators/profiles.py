@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amity.functions.parsing import is_accepted_profile, lenient_mdy_date, profile_fields
@@ -47,7 +47,7 @@ def parse_profile_lines(lines: DataFrame) -> DataFrame:
 
 def rejected_profile_lines(lines: DataFrame) -> DataFrame:
     """Lines that cannot be used at all, exactly as stored: under two fields
-    or a non-decimal user id (such as the header)."""
+    or a user id that is no decimal number of 64 bits (such as the header)."""
     accepted = F.coalesce(is_accepted_profile(F.col("_fields")), F.lit(False))
     return _with_fields(lines).where(~accepted).select("line_no", "line")
 
@@ -102,6 +102,27 @@ def profile_addresses(profiles: DataFrame) -> DataFrame:
     ).select("user_id", "street", "city", "state")
 
 
+def full_names(lines: DataFrame) -> DataFrame:
+    """``user_id, name, dob`` of every user's current line.
+
+    ``name`` is first and last name in lower case with single spaces, or null
+    if either is missing or blank.
+    """
+    f = F.col("_fields")
+
+    def tidy(part: int) -> Column:
+        return F.nullif(F.trim(F.regexp_replace(F.lower(F.get(f, part)), r"(?U)\s+", " ")), F.lit(""))
+
+    accepted = _with_fields(lines).where(is_accepted_profile(f))
+    parsed = accepted.select(
+        "line_no",
+        F.get(f, 0).cast("bigint").alias("user_id"),
+        F.concat(tidy(1), F.lit(" "), tidy(2)).alias("name"),
+        lenient_mdy_date(F.get(f, 9)).alias("dob"),
+    )
+    return current_profiles(parsed, ["name", "dob"])
+
+
 def profile_conflicts(parsed: DataFrame) -> DataFrame:
     """Users whose accepted lines disagree, and which line is current.
 

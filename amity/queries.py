@@ -15,7 +15,20 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.operators import adjacency, ages, details, graph, lookups, mutual, profiles, render
+from amity.operators import (
+    adjacency,
+    ages,
+    details,
+    graph,
+    lookups,
+    mutual,
+    profiles,
+    recommendations,
+    render,
+    same_person,
+    separation,
+    standing,
+)
 from amity.operators.ranking import top_k
 from amity.session import materialize
 from amity.sources import tables
@@ -135,12 +148,12 @@ def profile_name_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_birth_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users whose current profile has a readable birth date."""
-    return profiles.profile_birth_dates(Inputs(spark, tables_dir).profiles())
+    return profiles.profile_birth_dates(Inputs(spark, tables_dir).profiles("dob"))
 
 
 def profile_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users whose current profile has street, city and state."""
-    return profiles.profile_addresses(Inputs(spark, tables_dir).profiles())
+    return profiles.profile_addresses(Inputs(spark, tables_dir).profiles("street", "city", "state"))
 
 
 def profile_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,13 +183,13 @@ def profile_upsert(spark: SparkSession, tables_dir: str, cut: int | None = None)
 
 def user_ages(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Each profiled user's age on ``as_of``."""
-    return ages.user_ages(Inputs(spark, tables_dir).profiles(), as_of)
+    return ages.user_ages(Inputs(spark, tables_dir).profiles("dob"), as_of)
 
 
 def friend_ages(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Each edge to a friend with a known age, with that age."""
     inputs = Inputs(spark, tables_dir)
-    return ages.friend_ages(inputs.edges(), ages.user_ages(inputs.profiles(), as_of))
+    return ages.friend_ages(inputs.edges(), ages.user_ages(inputs.profiles("dob"), as_of))
 
 
 def average_friend_age(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -242,7 +255,7 @@ def most_connected_users(spark: SparkSession, tables_dir: str, k: int = 10) -> D
 def friends_missing_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids in the graph without a current profile."""
     inputs = Inputs(spark, tables_dir)
-    return graph.friends_missing_profiles(inputs.edges(), inputs.profiles())
+    return graph.friends_missing_profiles(inputs.edges(), inputs.parsed_profiles().select("user_id"))
 
 
 def pair_friend_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -372,6 +385,43 @@ def pair_lookup_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.request_history(Inputs(spark, tables_dir).pair_lookups())
 
 
+def pair_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many friendships lie between the users of each requested pair."""
+    inputs = Inputs(spark, tables_dir)
+    return separation.pair_separation(lookups.requested_pairs(inputs.pair_lookups()), inputs.pairs())
+
+
+# -- the network -----------------------------------------------------------
+
+
+def friend_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k strangers with whom each user shares the most friends."""
+    inputs = Inputs(spark, tables_dir)
+    return recommendations.friend_recommendations(inputs.shared_edges(), graph.friend_links(inputs.pairs()), k)
+
+
+def user_influence(spark: SparkSession, tables_dir: str, d: float = 0.85) -> DataFrame:
+    """How central each user is: listed by many, and by users who are central themselves."""
+    return standing.user_influence(Inputs(spark, tables_dir).shared_edges(), d)
+
+
+def user_core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely knit the densest group is that each user belongs to."""
+    inputs = Inputs(spark, tables_dir)
+    return standing.user_core_numbers(inputs.shared_edges(), inputs.pairs())
+
+
+def user_reach(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """About how many users each reaches within 1 to n friendships."""
+    inputs = Inputs(spark, tables_dir)
+    return standing.user_reach(inputs.shared_edges(), inputs.pairs(), n)
+
+
+def duplicate_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of users whose full names are the same but for one typing error."""
+    return same_person.duplicate_profiles(profiles.full_names(Inputs(spark, tables_dir).profile_lines()))
+
+
 # -- text layouts ----------------------------------------------------------
 
 

@@ -38,7 +38,7 @@ WITH friend_fields AS (
   FROM profile_lines
 ), profile_accepted AS (
   SELECT line_no, line, f,
-         coalesce(len(f) >= 2 AND regexp_matches(f[1], '^[0-9]+$'), false) AS accepted
+         coalesce(len(f) >= 2 AND regexp_matches(f[1], '^[0-9]+$') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL, false) AS accepted
   FROM profile_fields
 ), parsed_profiles AS (
   SELECT line_no, CAST(f[1] AS BIGINT) AS user_id, f[2] AS name, f[4] AS street, f[5] AS city,
