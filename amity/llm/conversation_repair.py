@@ -27,8 +27,8 @@ REROLE, DELETE, INSERT, TRUNCATED = 2, 3, 2, 1
 # Rules of the grammar at most: it is sent to every task.  Turns that no rule
 # covers are taken one by one.
 MAX_RULES = 512
-# A pair of symbols gets a rule if it is at least this share of all pairs; rarer
-# ones would take many more passes over the sequences than they save.
+# A pair of symbols gets a rule if it occurs this often, as a share of the pairs that
+# there are at first; rarer ones would take more passes than they save.
 LEAST_SHARE = 0.002
 # Turns in one row while pairs are counted.
 SEGMENT_TURNS = 1024
@@ -125,6 +125,7 @@ def _rules(segments: DataFrame) -> list[tuple[str, str]]:
     """
     packed = materialize(segments.groupBy("turns").agg(F.count(F.lit(1)).alias("n")))
     rules: list[tuple[str, str]] = []
+    least = 0.0
     while len(rules) < MAX_RULES:
         starts = F.sequence(F.lit(1), F.char_length("turns") - 1)
         pairs = packed.where(F.char_length("turns") > 1).select(
@@ -133,7 +134,8 @@ def _rules(segments: DataFrame) -> list[tuple[str, str]]:
         counted = pairs.groupBy("pair").agg(F.sum("n").alias("times"))
         # At most one row per pair of symbols, and these are bounded.
         most = counted.orderBy(F.desc("times"), "pair").limit(MAX_RULES).collect()
-        least, found, taken = max(2, LEAST_SHARE * sum(row.times for row in most)), [], set()
+        least = least or max(10, LEAST_SHARE * sum(row.times for row in most))
+        found, taken = [], set()
         for row in most:
             if row.times >= least and not taken & set(row.pair):
                 taken |= set(row.pair)
