@@ -1,21 +1,16 @@
 """A stored current-profile table that takes batches of profile lines.
 
-The table is kept as Parquet partitioned by ``batch_id``.  Applying a batch
-writes that batch's latest line per user into the batch's own partition
-with dynamic partition overwrite, so a repeated or restarted batch replaces
-exactly what it wrote before.  Reading keeps, per user, the stored row with
-the greatest ``line_no``: a later line always wins, whatever order batches
-were applied in.  Only batch-sized data is written per update; the read is
-one partial-aggregated ``max_by`` per user.
+Each user has one stored row, the one of its latest line.  A later line wins
+whatever order batches were applied in.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from amity.operators.profiles import PROFILE_COLUMNS, current_profiles
+from amity.plans.keyed_table import KeyedTable
 
 STORED_SCHEMA = T.StructType(
     [
@@ -26,7 +21,6 @@ STORED_SCHEMA = T.StructType(
         T.StructField("city", T.StringType()),
         T.StructField("state", T.StringType()),
         T.StructField("dob", T.DateType()),
-        T.StructField("batch_id", T.LongType()),
     ]
 )
 
@@ -35,36 +29,19 @@ class ProfileTable:
     """Current profiles stored at ``path`` and updated by user id."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+        self.table = KeyedTable(spark, path, STORED_SCHEMA, ["user_id"])
 
     def create(self) -> None:
         """Create the table empty if it does not exist yet."""
-        empty = self.spark.createDataFrame([], STORED_SCHEMA)
-        empty.write.mode("append").partitionBy("batch_id").parquet(self.path)
+        self.table.create()
 
     def apply(self, parsed_lines: DataFrame, batch_id: int) -> None:
         """Store the latest accepted line per user of one batch.
 
         ``parsed_lines`` has the columns of ``parse_profile_lines``.
         """
-        latest = parsed_lines.groupBy("user_id").agg(
-            F.max_by(F.struct("line_no", *PROFILE_COLUMNS), F.col("line_no")).alias("_p")
-        )
-        rows = latest.select(
-            "user_id", "_p.line_no", *[F.col(f"_p.{c}").alias(c) for c in PROFILE_COLUMNS],
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-        )
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.path)
-        )
-
-    def stored(self) -> DataFrame:
-        return self.spark.read.schema(STORED_SCHEMA).parquet(self.path)
+        self.table.apply(current_profiles(parsed_lines, ["line_no", *PROFILE_COLUMNS]), batch_id, newest="line_no")
 
     def read(self) -> DataFrame:
         """The current profile of every stored user."""
-        return current_profiles(self.stored())
+        return self.table.read().select("user_id", *PROFILE_COLUMNS)

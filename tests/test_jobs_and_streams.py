@@ -94,7 +94,7 @@ def test_repeated_lines_recompute_no_pair(spark, tmp_path):
     job.create()
     job.process(lines, 0)
     job.process(lines, 1)
-    assert spark.read.parquet(job.mutual_path).where("batch_id = 1").isEmpty()
+    assert spark.read.parquet(job.mutual.versions_path).where("batch_id = 1").isEmpty()
     assert _rows(job.current()) == [(1, 2, 1, [3]), (1, 3, 1, [2]), (2, 3, 1, [1])]
     assert job.rejected().collect() == []
 
