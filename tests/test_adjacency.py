@@ -6,6 +6,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from amity import queries as q
+from amity.operators import adjacency
+from amity.sources import tables
 
 # Made-up adjacency lines covering the awkward cases of a real export.
 FRIEND_LINES = [
@@ -72,3 +74,12 @@ def test_audit_counts_lines_items_and_self(spark, build_tables):
     assert audit[1]["valid_lines"] == 2 and audit[1]["distinct_friends"] == 4
     assert audit[7]["items"] == 3 and audit[7]["distinct_friends"] == 2
     assert audit[3]["self_listed"] is True and audit[1]["self_listed"] is False
+
+
+def test_lines_of_one_block_are_parsed_by_many_tasks(spark, build_tables):
+    folder = build_tables([(i, f"{i}\t{i + 1},{i + 2}") for i in range(400)])
+    lines = tables.read_friend_lines(spark, folder).coalesce(1)
+    with_tasks = adjacency.edges_of_lines(lines)
+    assert {tuple(r) for r in with_tasks.collect()} == {(i, i + n) for i in range(400) for n in (1, 2)}
+    plan = with_tasks._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(line_no" in plan
