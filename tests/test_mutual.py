@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from amity import queries as q
+from amity.operators import mutual
 
 
 def _random_graph(seed: int, users: int = 40, hub: int = 0):
@@ -124,3 +125,23 @@ def test_hubs_with_thousands_of_friends(spark, build_tables):
     assert got[(1, 2)] == list(range(2000, 4000))
     assert got[(1, 10)] == [] and got[(1, 3000)] == [2] and got[(2, 3000)] == [1]
     assert len(got) == 1 + len(first) + len(second)
+
+
+@pytest.mark.parametrize("piece", [512, 2])
+def test_lists_in_pieces_share_all_friends(spark, build_tables, monkeypatch, piece):
+    monkeypatch.setattr(mutual, "PIECE", piece)
+    draw = random.Random(7)
+    listed = {u: {v for v in range(40) if draw.random() < (0.9 if u < 3 else 0.3)} for u in range(40)}
+    folder = build_tables([(u, f"{u}\t" + ",".join(map(str, friends))) for u, friends in listed.items() if friends])
+    pairs = {(min(u, v), max(u, v)) for u in listed for v in listed[u]}
+    expected = {(a, b): sorted(listed[a] & listed[b]) if a != b and b in listed[a] and a in listed[b] else [] for a, b in pairs}
+    assert {(r.user_a, r.user_b): r.mutual for r in q.mutual_friends(spark, folder).collect()} == expected
+    assert {(r.user_a, r.user_b): r.mutual_count for r in q.mutual_friend_counts(spark, folder).collect()} == {p: len(m) for p, m in expected.items()}
+    both = {(r.user_a, r.user_b): (r.friends_a, r.friends_b) for r in q.pair_friend_lists(spark, folder).collect()}
+    assert both == {(a, b): (sorted(listed[a]), sorted(listed[b])) for a, b in pairs}
+
+
+def test_shared_friends_travel_together(spark):
+    edges = spark.createDataFrame([(u, v) for u in (1, 2) for v in range(1, 101)], "user_id long, friend_id long")
+    found = mutual.shared_pieces(spark.createDataFrame([(1, 2)], "user_a long, user_b long"), edges).collect()
+    assert len(found) == 1 and sorted(found[0].shared) == list(range(1, 101))
