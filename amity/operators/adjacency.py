@@ -19,6 +19,9 @@ from amity.functions.parsing import (
     parsed_friend_ids,
 )
 
+# Blocks in which an export is spread over the tasks.
+LINE_BLOCKS = 4096
+
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     return lines.select("line_no", "line", friend_line_fields(F.col("line")).alias("_fields"))
@@ -78,6 +81,19 @@ def edges_of_lines(lines: DataFrame) -> DataFrame:
     return friend_edges(parse_friend_lines(lines.repartition("line_no")))
 
 
+def edges_by_user(lines: DataFrame) -> DataFrame:
+    """The edges of :func:`edges_of_lines`, with each user's edges in one task.
+
+    What is then grouped by user needs no further shuffle.  Repeats are dropped
+    within each block of lines first, so a hot account's many lines stay small.
+    """
+    spread = lines.withColumn("block", F.col("line_no") % LINE_BLOCKS).repartition("block")
+    parsed = parse_friend_lines(spread.select("line", F.col("block").alias("line_no")))
+    # An inner explode would parse the lines before they are spread, to leave out empty lists.
+    listed = parsed.select("line_no", "user_id", F.explode_outer("friends").alias("friend_id")).distinct()
+    return listed.select("user_id", "friend_id").repartition("user_id").distinct()
+
+
 def out_degrees(edges: DataFrame) -> DataFrame:
     """``user_id, degree``: distinct friends each listing user names."""
     return edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("degree"))

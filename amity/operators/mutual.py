@@ -10,11 +10,13 @@ one row before it is the requested output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
-from amity.operators.adjacency import out_degrees
 from amity.session import materialize
 
 ID_LIST = T.ArrayType(T.LongType())
@@ -31,59 +33,114 @@ def friend_lists(edges: DataFrame) -> DataFrame:
     return edges.groupBy("user_id").agg(F.array_sort(F.collect_list("friend_id")).alias("friends"))
 
 
-def _oriented(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
-    """``pairs`` with the user who lists fewer friends as ``_pivot`` and the other as ``_other``.
+def _sized(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
+    """``pairs`` with the number of friends each user lists, ``_deg_a`` and ``_deg_b``.
 
     Users who list nobody need no row in ``degrees``.
     """
     deg_a = degrees.select(F.col("user_id").alias("user_a"), F.col("degree").alias("_deg_a"))
     deg_b = degrees.select(F.col("user_id").alias("user_b"), F.col("degree").alias("_deg_b"))
-    sized = pairs.join(deg_a, "user_a", "left").join(deg_b, "user_b", "left").fillna(0, ["_deg_a", "_deg_b"])
+    return pairs.join(deg_a, "user_a", "left").join(deg_b, "user_b", "left").fillna(0, ["_deg_a", "_deg_b"])
+
+
+def _oriented(sized: DataFrame) -> DataFrame:
+    """``sized`` pairs with the user who lists fewer friends as ``_pivot`` and the other as ``_other``."""
     pivot_is_a = F.col("_deg_a") <= F.col("_deg_b")
     return sized.select(
-        *pairs.columns,
+        *[c for c in sized.columns if c not in ("_deg_a", "_deg_b")],
         F.when(pivot_is_a, F.col("user_a")).otherwise(F.col("user_b")).alias("_pivot"),
         F.when(pivot_is_a, F.col("user_b")).otherwise(F.col("user_a")).alias("_other"),
-        F.greatest("_deg_a", "_deg_b").alias("_degree"),
     )
 
 
-def _n_pieces(degree: str) -> F.Column:
+def _n_pieces(degree: F.Column) -> F.Column:
     """Pieces of a list with ``degree`` ids: a power of two, so that pieces of a longer list lie within those of a shorter one."""
-    return F.pow(F.lit(2), F.ceil(F.log2(F.greatest(F.col(degree) / PIECE, F.lit(1))))).cast("bigint")
+    return F.pow(F.lit(2), F.ceil(F.log2(F.greatest(degree / PIECE, F.lit(1))))).cast("bigint")
 
 
 def _piece_of(friend: F.Column, pieces: F.Column) -> F.Column:
     return F.pmod(F.xxhash64(friend), pieces)
 
 
+def friend_pieces(edges: DataFrame) -> DataFrame:
+    """``user_id, degree, piece, ids``: each user's ascending friend ids, long lists in pieces.
+
+    The lists are materialized: Spark splits a popular user's pairs only when
+    both inputs of a join come straight from a shuffle.
+    """
+    sized = edges.withColumn("degree", F.count(F.lit(1)).over(Window.partitionBy("user_id")))
+    placed = sized.withColumn("piece", _piece_of(F.col("friend_id"), _n_pieces(F.col("degree"))))
+    return materialize(placed.groupBy("user_id", "degree", "piece").agg(F.array_sort(F.collect_list("friend_id")).alias("ids")))
+
+
+def _pairs_with(pairs: DataFrame | None, lists: DataFrame) -> DataFrame:
+    """``user_a, user_b, reciprocal`` and both users' degrees, for ``pairs`` or for all pairs in ``lists``.
+
+    All pairs get the degrees from the rows that they are made of, without a join.
+    """
+    if pairs is not None:
+        degrees = materialize(lists.select("user_id", "degree").distinct())
+        return _sized(pairs.select("user_a", "user_b", "reciprocal"), degrees)
+    listed = lists.select("user_id", "degree", F.explode("ids").alias("friend_id"))
+    sides = listed.select(
+        F.least("user_id", "friend_id").alias("user_a"),
+        F.greatest("user_id", "friend_id").alias("user_b"),
+        F.when(F.col("user_id") <= F.col("friend_id"), F.col("degree")).alias("_a"),
+        F.when(F.col("user_id") > F.col("friend_id"), F.col("degree")).alias("_b"),
+    )
+    grouped = sides.groupBy("user_a", "user_b").agg(F.max("_a").alias("_deg_a"), F.max("_b").alias("_deg_b"))
+    returned = F.col("_deg_a").isNotNull() & F.col("_deg_b").isNotNull()
+    return grouped.select("user_a", "user_b", returned.alias("reciprocal"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("_deg_a", "_deg_b")])
+
+
+def _is_met() -> F.Column:
+    """Whether a pair's lists are to be compared."""
+    return F.col("reciprocal") & (F.least("_deg_a", "_deg_b") > 0)
+
+
+def _is_whole() -> F.Column:
+    """Whether both lists of a pair are in one piece."""
+    return _n_pieces(F.greatest("_deg_a", "_deg_b")) == 1
+
+
+def _compared(sized: DataFrame, lists: DataFrame, whole: bool) -> DataFrame:
+    """``user_a, user_b, shared, ids``: the ids both users list, and all that the user with fewer friends lists.
+
+    Of the pairs whose lists are ``whole``, each has one row, also when they
+    share nobody.  The others have a row for each piece in which they may.
+    Further columns of ``lists`` come from the user who lists more friends.
+    """
+    further = [c for c in lists.columns if c not in ("user_id", "degree", "piece", "ids")]
+    pivots = lists.select(F.col("user_id").alias("_pivot"), "ids")
+    others = lists.select(F.col("user_id").alias("_other"), F.col("piece").alias("_piece"), F.col("ids").alias("_ids"), *further)
+    chosen = sized.where(_is_met() & (_is_whole() if whole else ~_is_whole()))
+    pieces = _n_pieces(F.greatest("_deg_a", "_deg_b")).alias("_n")
+    sent = _oriented(chosen.select("user_a", "user_b", "_deg_a", "_deg_b", pieces)).select("_pivot", "_other", "_n").join(pivots, "_pivot")
+    if whole:
+        sent = sent.select("_pivot", "_other", F.lit(0).cast("bigint").alias("_piece"), "ids")
+    else:
+        needed = F.array_distinct(F.transform("ids", lambda x: _piece_of(x, F.col("_n"))))
+        part = F.filter("ids", lambda x: _piece_of(x, F.col("_n")) == F.col("_piece"))
+        sent = sent.select("_pivot", "_other", "_n", "ids", F.explode(needed).alias("_piece")).select("_pivot", "_other", "_piece", part.alias("ids"))
+    return sent.join(others, ["_other", "_piece"]).select(
+        F.least("_pivot", "_other").alias("user_a"),
+        F.greatest("_pivot", "_other").alias("user_b"),
+        F.array_intersect("_ids", "ids").alias("shared"),
+        "ids",
+        *further,
+    )
+
+
 def shared_pieces(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """``user_a, user_b, shared``: the ids both users of a pair list, in one or more lists per pair.
 
     ``pairs`` holds ``user_a, user_b``; every pair is intersected, so pass
     reciprocal pairs only when that is the rule.  Pairs that share nobody have
-    no row.  Degrees and lists are materialized before they are joined: Spark
-    splits a popular user's pairs only when both inputs of the join come
-    straight from a shuffle.
+    no row.
     """
-    degrees = materialize(out_degrees(edges))
-    placed = edges.join(degrees, "user_id").withColumn("piece", _piece_of(F.col("friend_id"), _n_pieces("degree")))
-    lists = materialize(placed.groupBy("user_id", "piece").agg(F.array_sort(F.collect_list("friend_id")).alias("ids")))
-
-    pivots = lists.select(F.col("user_id").alias("_pivot"), "ids")
-    others = lists.select(F.col("user_id").alias("_other"), F.col("piece").alias("_piece"), F.col("ids").alias("_ids"))
-    sent = _oriented(pairs.select("user_a", "user_b"), degrees).select("_pivot", "_other", _n_pieces("_degree").alias("_n")).join(pivots, "_pivot")
-    whole = F.col("_n") == 1
-    needed = F.when(whole, F.array(F.lit(0).cast("bigint"))).otherwise(
-        F.array_distinct(F.transform("ids", lambda x: _piece_of(x, F.col("_n"))))
-    )
-    sent = sent.select("_pivot", "_other", "_n", "ids", F.explode(needed).alias("_piece"))
-    part = F.when(whole, F.col("ids")).otherwise(F.filter("ids", lambda x: _piece_of(x, F.col("_n")) == F.col("_piece")))
-    met = sent.select("_pivot", "_other", "_piece", part.alias("ids")).join(others, ["_other", "_piece"])
-    shared = met.select(
-        F.least("_pivot", "_other").alias("user_a"), F.greatest("_pivot", "_other").alias("user_b"), F.array_intersect("_ids", "ids").alias("shared")
-    )
-    return shared.where(F.size("shared") > 0)
+    lists = friend_pieces(edges)
+    sized = _pairs_with(pairs.withColumn("reciprocal", F.lit(True)), lists)
+    return _compared(sized, lists, True).unionByName(_compared(sized, lists, False)).where(F.size("shared") > 0).drop("ids")
 
 
 def shared_friends(pairs: DataFrame, edges: DataFrame) -> DataFrame:
@@ -91,30 +148,46 @@ def shared_friends(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     return shared_pieces(pairs, edges).select("user_a", "user_b", F.explode("shared").alias("friend_id"))
 
 
-def mutual_lists(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+def gathered(pairs: DataFrame | None, lists: DataFrame, value: Callable[[], F.Column]) -> DataFrame:
+    """``user_a, user_b, found`` for every pair: the list ``value`` of what both users' lists have in common.
+
+    ``value`` is made of the columns of a comparison: ``shared``, ``ids`` and
+    the further columns of ``lists``.  Only pairs with a list in pieces are
+    grouped; all others are complete once their lists have met.
+    """
+    sized = _pairs_with(pairs, lists)
+    whole = _compared(sized, lists, True).select("user_a", "user_b", value().alias("found"))
+    parts = _compared(sized, lists, False).select("user_a", "user_b", value().alias("found"))
+    nothing = F.array().cast(whole.schema["found"].dataType).alias("found")
+    split = parts.unionByName(sized.where(_is_met() & ~_is_whole()).select("user_a", "user_b", nothing))
+    split = split.groupBy("user_a", "user_b").agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("found"))
+    return whole.unionByName(split).unionByName(sized.where(~_is_met()).select("user_a", "user_b", nothing))
+
+
+def mutual_lists(pairs: DataFrame | None, edges: DataFrame) -> DataFrame:
     """Every row of ``pairs`` with ``mutual_count`` and the ascending ``mutual`` list.
 
     Reciprocal pairs get the ids both users list; one-sided and self pairs
-    get an empty list.  Pairs without mutual friends are kept.
+    get an empty list.  Pairs without mutual friends are kept.  ``None`` stands
+    for all pairs that ``edges`` join; they take less work than given ones.
     """
-    lists = (
-        shared_pieces(pairs.where("reciprocal"), edges)
-        .groupBy("user_a", "user_b")
-        .agg(F.array_sort(F.flatten(F.collect_list("shared"))).alias("_m"))
-    )
-    # Reading ``reciprocal`` here too lets both branches share the shuffle of the pairs.
-    joined = pairs.select("user_a", "user_b", "reciprocal").join(lists, ["user_a", "user_b"], "left")
-    every = joined.select("user_a", "user_b", F.coalesce(F.when(F.col("reciprocal"), F.col("_m")), empty_ids()).alias("mutual"))
-    return every.select("user_a", "user_b", F.size("mutual").cast("bigint").alias("mutual_count"), "mutual")
+    found = gathered(pairs, friend_pieces(edges), lambda: F.col("shared"))
+    return found.select("user_a", "user_b", F.size("found").cast("bigint").alias("mutual_count"), F.col("found").alias("mutual"))
 
 
-def mutual_friend_counts(pairs: DataFrame, edges: DataFrame) -> DataFrame:
-    """``user_a, user_b, mutual_count`` for every pair, zeros kept; no lists built."""
-    sizes = shared_pieces(pairs.where("reciprocal"), edges).select("user_a", "user_b", F.size("shared").alias("_n"))
-    counts = sizes.groupBy("user_a", "user_b").agg(F.sum("_n").alias("_n"))
-    joined = pairs.select("user_a", "user_b", "reciprocal").join(counts, ["user_a", "user_b"], "left")
-    shared = F.when(F.col("reciprocal"), F.col("_n"))
-    return joined.select("user_a", "user_b", F.coalesce(shared, F.lit(0)).cast("bigint").alias("mutual_count"))
+def mutual_friend_counts(pairs: DataFrame | None, edges: DataFrame) -> DataFrame:
+    """``user_a, user_b, mutual_count`` for every pair, zeros kept; no lists built.
+
+    ``None`` stands for all pairs that ``edges`` join.
+    """
+    lists = friend_pieces(edges)
+    sized = _pairs_with(pairs, lists)
+    n, none = F.size("shared").cast("bigint").alias("mutual_count"), F.lit(0).cast("bigint").alias("mutual_count")
+    whole = _compared(sized, lists, True).select("user_a", "user_b", n)
+    parts = _compared(sized, lists, False).select("user_a", "user_b", n)
+    split = parts.unionByName(sized.where(_is_met() & ~_is_whole()).select("user_a", "user_b", none))
+    split = split.groupBy("user_a", "user_b").agg(F.sum("mutual_count").alias("mutual_count"))
+    return whole.unionByName(split).unionByName(sized.where(~_is_met()).select("user_a", "user_b", none))
 
 
 def mutual_count_histogram(counts: DataFrame) -> DataFrame:
@@ -134,7 +207,7 @@ def pair_friend_lists(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     degrees = lists.select("user_id", F.size("friends").cast("bigint").alias("degree"))
     shorter = lists.select(F.col("user_id").alias("_pivot"), F.col("friends").alias("_fp"))
     longer = lists.select(F.col("user_id").alias("_other"), F.col("friends").alias("_fo"))
-    joined = _oriented(pairs, degrees).join(shorter, "_pivot", "left").join(longer, "_other", "left")
+    joined = _oriented(_sized(pairs, degrees)).join(shorter, "_pivot", "left").join(longer, "_other", "left")
     pivot_is_a = F.col("_pivot") == F.col("user_a")
     return joined.select(
         "user_a",

@@ -60,6 +60,10 @@ class Inputs:
         """The distinct edges as a lazy plan, for queries that read them once."""
         return adjacency.edges_of_lines(self.friend_lines())
 
+    def edges_by_user(self) -> DataFrame:
+        """The distinct edges for queries that group them by user at once."""
+        return adjacency.edges_by_user(self.friend_lines())
+
     def shared_edges(self) -> DataFrame:
         """The distinct edges, computed once per folder and then shared.
 
@@ -268,13 +272,13 @@ def pair_friend_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mutual_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each friend pair with its mutual friends, pairs without any kept."""
     inputs = Inputs(spark, tables_dir)
-    return mutual.mutual_lists(inputs.pairs(), inputs.shared_edges())
+    return mutual.mutual_lists(None, inputs.edges_by_user())
 
 
 def mutual_friend_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each friend pair's number of mutual friends."""
     inputs = Inputs(spark, tables_dir)
-    return mutual.mutual_friend_counts(inputs.pairs(), inputs.shared_edges())
+    return mutual.mutual_friend_counts(None, inputs.edges_by_user())
 
 
 def mutual_count_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,7 +298,7 @@ def _top_pairs(inputs: Inputs, k: int) -> DataFrame:
     ``k``) are materialized so that the count pass runs once even though
     the rows are read twice below.
     """
-    counts = mutual.mutual_friend_counts(inputs.pairs(), inputs.shared_edges())
+    counts = mutual.mutual_friend_counts(None, inputs.edges_by_user())
     order = [F.col("mutual_count").desc(), F.col("user_a").asc(), F.col("user_b").asc()]
     return materialize(top_k(counts, order, k))
 
@@ -306,7 +310,7 @@ def _pairs_of(top: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     filters the edge table in place, without a shuffle.
     """
     users = top.select(F.explode(F.array("user_a", "user_b")).alias("user_id")).distinct()
-    near = edges.join(users, "user_id", "left_semi")
+    near = materialize(edges.join(users, "user_id", "left_semi"))
     keys = top.select("user_a", "user_b")
     return graph.friend_pairs(near).join(keys, ["user_a", "user_b"], "left_semi"), near
 
@@ -319,7 +323,7 @@ def top_mutual_pairs(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
     """
     inputs = Inputs(spark, tables_dir)
     top = _top_pairs(inputs, k)
-    chosen, near = _pairs_of(top, inputs.shared_edges())
+    chosen, near = _pairs_of(top, inputs.edges())
     lists = mutual.mutual_lists(chosen, near).drop("mutual_count")
     return (
         top.join(lists, ["user_a", "user_b"])
@@ -331,7 +335,7 @@ def top_pairs_with_details(spark: SparkSession, tables_dir: str, k: int = 10) ->
     """The k top pairs with the names and cities of their mutual friends."""
     inputs = Inputs(spark, tables_dir)
     top = _top_pairs(inputs, k)
-    chosen, near = _pairs_of(top, inputs.shared_edges())
+    chosen, near = _pairs_of(top, inputs.edges())
     named = details.details_for_pairs(chosen, near, inputs.name_city())
     return (
         top.join(named, ["user_a", "user_b"])

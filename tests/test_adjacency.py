@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from amity import queries as q
 from amity.operators import adjacency
@@ -83,3 +84,13 @@ def test_lines_of_one_block_are_parsed_by_many_tasks(spark, build_tables):
     assert {tuple(r) for r in with_tasks.collect()} == {(i, i + n) for i in range(400) for n in (1, 2)}
     plan = with_tasks._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(line_no" in plan
+
+
+def test_edges_of_a_user_lie_in_one_task(spark, build_tables):
+    many = [(i, f"1\t{i % 7},{i % 5}") for i in range(300)]
+    folder = build_tables(many + [(300 + i, f"{i}\t{i + 1},1,{i + 1}") for i in range(2, 60)] + [(400, "9\t")])
+    lines = tables.read_friend_lines(spark, folder)
+    edges = adjacency.edges_by_user(lines)
+    assert sorted(map(tuple, edges.collect())) == sorted(map(tuple, adjacency.edges_of_lines(lines).collect()))
+    places = edges.select("user_id", F.spark_partition_id()).distinct()
+    assert places.count() == edges.select("user_id").distinct().count()

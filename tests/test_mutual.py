@@ -145,3 +145,11 @@ def test_shared_friends_travel_together(spark):
     edges = spark.createDataFrame([(u, v) for u in (1, 2) for v in range(1, 101)], "user_id long, friend_id long")
     found = mutual.shared_pieces(spark.createDataFrame([(1, 2)], "user_a long, user_b long"), edges).collect()
     assert len(found) == 1 and sorted(found[0].shared) == list(range(1, 101))
+
+
+def test_lists_in_one_piece_are_not_grouped_by_pair(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 1), (1, 3), (2, 3)], "user_id long, friend_id long")
+    found = mutual.mutual_lists(None, edges)
+    assert {(r.user_a, r.user_b): r.mutual for r in found.collect()} == {(1, 2): [3], (1, 3): [], (2, 3): []}
+    whole = found._jdf.queryExecution().optimizedPlan().toString().split("\n:- ")[1]
+    assert "flatten" not in whole
