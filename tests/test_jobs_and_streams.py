@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from amity import queries as q
+from amity import session
 from amity.plans import jobs
 from amity.sources import stage, tables
 from amity.streaming.mutual_friends import MutualFriendsStream
@@ -76,6 +77,17 @@ def _stream(spark, source):
     return spark.readStream.schema(tables.LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
 
 
+def test_text_export_stores_lines_and_lists_only(spark, tmp_path):
+    (tmp_path / "export").mkdir()
+    (tmp_path / "export" / "part.txt").write_text("1\t2,3\n\n2\t1,3\n")
+    before = len(session._written)
+    tables.read_text_export(spark, str(tmp_path / "export"))
+    reading = len(session._written) - before
+    found = jobs.mutual_friends_from_text(spark, str(tmp_path / "export"), str(tmp_path / "rejected"))
+    assert len(session._written) == before + 2 * reading + 2
+    assert {(r.user_a, r.user_b): r.mutual for r in found.collect()} == {(1, 2): [3], (1, 3): [], (2, 3): []}
+
+
 def test_mutual_friends_stream_matches_batch_across_a_restart(spark, build_tables, tmp_path):
     folder = build_tables(_random_graph(14))
     lines = tables.read_friend_lines(spark, folder)
