@@ -14,7 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings the plans are designed around: adaptive execution re-plans joins
 # from measured sizes, coalesces small partitions and splits skewed ones.
+# Lists of ids take up to forty times as much memory as in a shuffle, so a task
+# gets few compressed bytes; Spark's own size makes tasks of several GB.
+TASK_SIZE, TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "8m"
 RECOMMENDED_CONF = {
+    TASK_SIZE: TASK_BYTES,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -31,6 +35,16 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def bound_tasks(spark: SparkSession) -> SparkSession:
+    """Keep what one task holds small however large the tables are.
+
+    A size that the session already sets is left alone.
+    """
+    if spark.conf.get(TASK_SIZE, None) is None:
+        spark.conf.set(TASK_SIZE, TASK_BYTES)
+    return spark
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 

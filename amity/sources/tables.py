@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from amity.operators.ranking import with_positions
+from amity.session import bound_tasks
 
 LINES_SCHEMA = T.StructType(
     [
@@ -44,7 +45,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a ``(line_no, line)`` Parquet table with its declared schema."""
-    return spark.read.schema(LINES_SCHEMA).parquet(path)
+    return bound_tasks(spark).read.schema(LINES_SCHEMA).parquet(path)
 
 
 def read_friend_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +70,7 @@ def read_text_export(spark: SparkSession, path: str) -> DataFrame:
     path, then by place in the file.  The lines are sorted by place and counted
     per partition, so no task sees more than its share.
     """
-    placed = spark.read.format("text").load(path).select(
+    placed = bound_tasks(spark).read.format("text").load(path).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),

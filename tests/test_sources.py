@@ -27,3 +27,14 @@ def test_release_removes_what_was_materialized(spark):
     assert df.count() == 3 and os.path.isdir(folder.replace("///", "/"))
     session.release(spark)
     assert not os.path.exists(folder.replace("///", "/"))
+
+
+def test_reading_an_export_bounds_what_one_task_holds(spark, build_tables):
+    folder = build_tables([(1, "1\t2")])
+    other = spark.newSession()
+    other.conf.unset(session.TASK_SIZE)
+    q.friend_pairs(other, folder)
+    assert other.conf.get(session.TASK_SIZE) == session.TASK_BYTES
+    other.conf.set(session.TASK_SIZE, "5m")
+    q.friend_pairs(other, folder)
+    assert other.conf.get(session.TASK_SIZE) == "5m"
