@@ -28,6 +28,12 @@ def test_counts_stage_round_trip_is_exact(spark, build_tables, tmp_path):
     assert _rows(stage.read_counts_stage(spark, stage_dir)) == _rows(q.mutual_friends(spark, folder))
 
 
+def test_counts_stage_is_compressed(spark, build_tables, tmp_path):
+    folder = build_tables([(1, "1\t2,3"), (2, "2\t1,3")])
+    jobs.write_counts_stage(spark, tables.table_path(folder, tables.FRIEND_LINES), str(tmp_path / "stage"))
+    assert list((tmp_path / "stage").glob("part-*.txt.gz")) and not list((tmp_path / "stage").glob("part-*.txt"))
+
+
 def test_top_pairs_job_resumes_from_its_stage(spark, build_tables, tmp_path):
     folder = build_tables(_random_graph(12))
     friends = tables.table_path(folder, tables.FRIEND_LINES)
