@@ -76,21 +76,29 @@ def friend_pieces(edges: DataFrame) -> DataFrame:
 def _pairs_with(pairs: DataFrame | None, lists: DataFrame) -> DataFrame:
     """``user_a, user_b, reciprocal`` and both users' degrees, for ``pairs`` or for all pairs in ``lists``.
 
-    All pairs get the degrees from the rows that they are made of, without a join.
+    For all pairs, each listing goes to the listed user, whose own list shows
+    whether it is returned.  A returned one is kept where the user with fewer
+    friends is, with that user's list as ``ids``.
     """
     if pairs is not None:
         degrees = materialize(lists.select("user_id", "degree").distinct())
         return _sized(pairs.select("user_a", "user_b", "reciprocal"), degrees)
+    user, friend, degree = F.col("user_id"), F.col("friend_id"), F.coalesce("_degree", F.lit(0))
     listed = lists.select("user_id", "degree", F.explode("ids").alias("friend_id"))
-    sides = listed.select(
-        F.least("user_id", "friend_id").alias("user_a"),
-        F.greatest("user_id", "friend_id").alias("user_b"),
-        F.when(F.col("user_id") <= F.col("friend_id"), F.col("degree")).alias("_a"),
-        F.when(F.col("user_id") > F.col("friend_id"), F.col("degree")).alias("_b"),
+    theirs = lists.select(user.alias("_listed"), F.col("degree").alias("_degree"), "piece", "ids")
+    # Conditions on one side alone would keep the branches below from sharing these shuffles.
+    could_return = F.col("piece") == _piece_of(user, _n_pieces(F.col("_degree")))
+    met = listed.join(theirs, (friend == F.col("_listed")) & could_return, "left")
+    returned = F.coalesce(F.array_contains("ids", F.nullif(user, friend)), F.lit(False))
+    fewer = (degree < F.col("degree")) | ((degree == F.col("degree")) & (friend < user))
+    return met.where(~returned | fewer).select(
+        F.least(user, friend).alias("user_a"),
+        F.greatest(user, friend).alias("user_b"),
+        returned.alias("reciprocal"),
+        F.when(user <= friend, F.col("degree")).otherwise(degree).alias("_deg_a"),
+        F.when(user <= friend, degree).otherwise(F.col("degree")).alias("_deg_b"),
+        "ids",
     )
-    grouped = sides.groupBy("user_a", "user_b").agg(F.max("_a").alias("_deg_a"), F.max("_b").alias("_deg_b"))
-    returned = F.col("_deg_a").isNotNull() & F.col("_deg_b").isNotNull()
-    return grouped.select("user_a", "user_b", returned.alias("reciprocal"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("_deg_a", "_deg_b")])
 
 
 def _is_met() -> F.Column:
@@ -108,21 +116,28 @@ def _compared(sized: DataFrame, lists: DataFrame, whole: bool) -> DataFrame:
 
     Of the pairs whose lists are ``whole``, each has one row, also when they
     share nobody.  The others have a row for each piece in which they may.
-    Further columns of ``lists`` come from the user who lists more friends.
+    ``shared`` is null if the longer list has no such piece.  Further columns of
+    ``lists`` come from the user who lists more friends.
     """
     further = [c for c in lists.columns if c not in ("user_id", "degree", "piece", "ids")]
-    pivots = lists.select(F.col("user_id").alias("_pivot"), "ids")
-    others = lists.select(F.col("user_id").alias("_other"), F.col("piece").alias("_piece"), F.col("ids").alias("_ids"), *further)
-    chosen = sized.where(_is_met() & (_is_whole() if whole else ~_is_whole()))
-    pieces = _n_pieces(F.greatest("_deg_a", "_deg_b")).alias("_n")
-    sent = _oriented(chosen.select("user_a", "user_b", "_deg_a", "_deg_b", pieces)).select("_pivot", "_other", "_n").join(pivots, "_pivot")
+    is_long = F.col("degree") > PIECE
+    others = lists.where(~is_long if whole else is_long)
+    others = others.select(F.col("user_id").alias("_other"), F.col("piece").alias("_piece"), F.col("ids").alias("_ids"), *further)
+    pieces = _n_pieces(F.greatest("_deg_a", "_deg_b"))
+    sent = _oriented(sized.where(_is_met() & (_is_whole() if whole else ~_is_whole())).withColumn("_n", pieces))
+    if "ids" not in sized.columns:
+        sent = sent.join(lists.select(F.col("user_id").alias("_pivot"), "ids"), "_pivot")
+    elif not whole:
+        # Of a long list, only one piece is at hand.
+        long_pivots = lists.where(is_long).select(F.col("user_id").alias("_pivot"), F.col("ids").alias("_all"))
+        sent = sent.join(long_pivots, "_pivot", "left").withColumn("ids", F.coalesce("_all", "ids"))
     if whole:
         sent = sent.select("_pivot", "_other", F.lit(0).cast("bigint").alias("_piece"), "ids")
     else:
         needed = F.array_distinct(F.transform("ids", lambda x: _piece_of(x, F.col("_n"))))
         part = F.filter("ids", lambda x: _piece_of(x, F.col("_n")) == F.col("_piece"))
         sent = sent.select("_pivot", "_other", "_n", "ids", F.explode(needed).alias("_piece")).select("_pivot", "_other", "_piece", part.alias("ids"))
-    return sent.join(others, ["_other", "_piece"]).select(
+    return sent.join(others, ["_other", "_piece"], "inner" if whole else "left").select(
         F.least("_pivot", "_other").alias("user_a"),
         F.greatest("_pivot", "_other").alias("user_b"),
         F.array_intersect("_ids", "ids").alias("shared"),
@@ -159,8 +174,7 @@ def gathered(pairs: DataFrame | None, lists: DataFrame, value: Callable[[], F.Co
     whole = _compared(sized, lists, True).select("user_a", "user_b", value().alias("found"))
     parts = _compared(sized, lists, False).select("user_a", "user_b", value().alias("found"))
     nothing = F.array().cast(whole.schema["found"].dataType).alias("found")
-    split = parts.unionByName(sized.where(_is_met() & ~_is_whole()).select("user_a", "user_b", nothing))
-    split = split.groupBy("user_a", "user_b").agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("found"))
+    split = parts.groupBy("user_a", "user_b").agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("found"))
     return whole.unionByName(split).unionByName(sized.where(~_is_met()).select("user_a", "user_b", nothing))
 
 
@@ -185,8 +199,7 @@ def mutual_friend_counts(pairs: DataFrame | None, edges: DataFrame) -> DataFrame
     n, none = F.size("shared").cast("bigint").alias("mutual_count"), F.lit(0).cast("bigint").alias("mutual_count")
     whole = _compared(sized, lists, True).select("user_a", "user_b", n)
     parts = _compared(sized, lists, False).select("user_a", "user_b", n)
-    split = parts.unionByName(sized.where(_is_met() & ~_is_whole()).select("user_a", "user_b", none))
-    split = split.groupBy("user_a", "user_b").agg(F.sum("mutual_count").alias("mutual_count"))
+    split = parts.groupBy("user_a", "user_b").agg(F.coalesce(F.sum("mutual_count"), F.lit(0)).alias("mutual_count"))
     return whole.unionByName(split).unionByName(sized.where(~_is_met()).select("user_a", "user_b", none))
 
 

@@ -153,3 +153,12 @@ def test_lists_in_one_piece_are_not_grouped_by_pair(spark):
     assert {(r.user_a, r.user_b): r.mutual for r in found.collect()} == {(1, 2): [3], (1, 3): [], (2, 3): []}
     whole = found._jdf.queryExecution().optimizedPlan().toString().split("\n:- ")[1]
     assert "flatten" not in whole
+
+
+def test_all_pairs_are_found_without_grouping_listings(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 1), (1, 1), (1, 3), (2, 3), (4, 1)], "user_id long, friend_id long")
+    expected = {(1, 2): [1, 3], (1, 1): [], (1, 3): [], (2, 3): [], (1, 4): []}
+    found = mutual.mutual_lists(None, edges)
+    assert {(r.user_a, r.user_b): r.mutual for r in found.collect()} == expected
+    whole = found._jdf.queryExecution().optimizedPlan().toString().split("\n:- ")[1]
+    assert "Aggregate" not in whole
