@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from amity import queries as q
-from amity.operators import mutual
+from amity.operators import details, mutual
 
 
 def _random_graph(seed: int, users: int = 40, hub: int = 0):
@@ -162,3 +162,10 @@ def test_all_pairs_are_found_without_grouping_listings(spark):
     assert {(r.user_a, r.user_b): r.mutual for r in found.collect()} == expected
     whole = found._jdf.queryExecution().optimizedPlan().toString().split("\n:- ")[1]
     assert "Aggregate" not in whole
+
+
+def test_details_of_all_pairs_that_edges_join(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 1), (1, 3), (2, 3), (1, 4), (2, 4), (4, 5), (5, 4)], "user_id long, friend_id long")
+    names = spark.createDataFrame([(3, "Ada", "Ulm"), (1, "Bo", "Bonn")], "user_id long, name string, city string")
+    found = {(r.user_a, r.user_b): [tuple(d) for d in r.details] for r in details.details_for_pairs(None, edges, names).collect()}
+    assert found == {(1, 2): [(3, "Ada", "Ulm")], (1, 3): [], (2, 3): [], (1, 4): [], (2, 4): [], (4, 5): []}
